@@ -16,60 +16,60 @@ GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 EARTH_RADIUS_M = 6_371_008.8
 
 
-def _interval_index(value: Column, low: float, span: float, bits: int) -> Column:
-    """Index of the 2**bits equal intervals of [low, low + span) holding ``value``.
+def _woven_table() -> str:
+    """Geohash character for each (3-bit a, 2-bit b) group of one character.
 
-    This equals repeated halving where a value at or above a midpoint takes the
-    upper half.  The estimate from one division is corrected against the exact
-    interval edges (multiples of span / 2**bits), and the top edge is clamped.
+    A character's five bits alternate between the two coordinates, starting
+    with the one that contributes three: a0 b0 a1 b1 a2.  Index a * 4 + b.
     """
-    n = 1 << bits
-    width = span / n
-    guess = F.floor((value - F.lit(low)) / F.lit(width))
-    edge = F.lit(low) + guess * F.lit(width)
-    fixed = (F.when(value < edge, guess - 1)
-             .when(value >= edge + F.lit(width), guess + 1)
-             .otherwise(guess))
-    return F.least(F.greatest(fixed, F.lit(0)), F.lit(n - 1)).cast("long")
+    chars = []
+    for a in range(8):
+        for b in range(4):
+            a0, a1, a2 = (a >> 2) & 1, (a >> 1) & 1, a & 1
+            b0, b1 = (b >> 1) & 1, b & 1
+            digit = (a0 << 4) | (b0 << 3) | (a1 << 2) | (b1 << 1) | a2
+            chars.append(GEOHASH_ALPHABET[digit])
+    return "".join(chars)
 
 
-def _bit(index: Column, k: int) -> Column:
-    return F.shiftright(index, k).bitwiseAND(F.lit(1))
+_WOVEN = _woven_table()
+_BELOW_ONE = 1.0 - 2.0 ** -53
 
 
-def add_geohash(df: DataFrame, lat: str, lon: str, out: str = "geohash",
-                length: int = 11) -> DataFrame:
-    """Add the geohash of (lat, lon) as column ``out``; null for null input.
+def _bits(unit: Column, first: int, count: int) -> Column:
+    """Bits ``first`` .. ``first + count - 1`` (first halving = bit 0) of a value in [0, 1]."""
+    scaled = F.floor(unit * F.lit(float(1 << (first + count))))
+    return F.pmod(scaled, F.lit(1 << count))
+
+
+def geohash(lat: Column | str, lon: Column | str, length: int = 11) -> Column:
+    """Geohash of a point, ``length`` characters (1 to 12); null for null input.
 
-    Longitude takes the first bit and every other one after it.  The interval
-    indices are computed in one projection and the characters read their bits
-    in the next, so the expressions stay small and run in generated code.
+    Each range is halved alternately, longitude first, a value at or above the
+    midpoint taking the upper half.  Every character reads its bits from the
+    two coordinates directly, so the expression stays small wherever the
+    optimizer copies it (join keys, pushed-down filters).
     """
     if not 1 <= length <= 12:
         raise ValueError("geohash length must be 1 to 12")
-    total = 5 * length
-    lon_bits, lat_bits = (total + 1) // 2, total // 2
-    lon_i, lat_i = f"_{out}_lon_i", f"_{out}_lat_i"
-    staged = df.withColumns({
-        lon_i: _interval_index(F.col(lon), -180.0, 360.0, lon_bits),
-        lat_i: _interval_index(F.col(lat), -90.0, 180.0, lat_bits),
-    })
-    # Bit j of the woven code (j = 0 first) comes from longitude when j is
-    # even and latitude when odd, highest bits first.
+    lat_c, lon_c = col_of(lat), col_of(lon)
+    u_lon = F.least(F.greatest((lon_c + F.lit(180.0)) / F.lit(360.0), F.lit(0.0)), F.lit(_BELOW_ONE))
+    u_lat = F.least(F.greatest((lat_c + F.lit(90.0)) / F.lit(180.0), F.lit(0.0)), F.lit(_BELOW_ONE))
     chars = []
     for i in range(length):
-        digit = None
-        for j in range(5 * i, 5 * i + 5):
-            if j % 2 == 0:
-                bit = _bit(F.col(lon_i), lon_bits - 1 - j // 2)
-            else:
-                bit = _bit(F.col(lat_i), lat_bits - 1 - j // 2)
-            weight = 1 << (5 * i + 4 - j)
-            term = bit * F.lit(weight)
-            digit = term if digit is None else digit + term
-        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), (digit + 1).cast("int"), F.lit(1)))
-    hashed = F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), F.concat(*chars))
-    return staged.withColumn(out, hashed).drop(lon_i, lat_i)
+        if i % 2 == 0:
+            three, two = _bits(u_lon, 5 * i // 2, 3), _bits(u_lat, 5 * i // 2, 2)
+        else:
+            three, two = _bits(u_lat, (5 * i - 1) // 2, 3), _bits(u_lon, (5 * i + 1) // 2, 2)
+        index = (three * F.lit(4) + two + F.lit(1)).cast("int")
+        chars.append(F.substring(F.lit(_WOVEN), index, F.lit(1)))
+    return F.when(lat_c.isNotNull() & lon_c.isNotNull(), F.concat(*chars))
+
+
+def add_geohash(df: DataFrame, lat: str, lon: str, out: str = "geohash",
+                length: int = 11) -> DataFrame:
+    """Add the geohash of (lat, lon) as column ``out``."""
+    return df.withColumn(out, geohash(lat, lon, length))
 
 
 def haversine_m(lat1: Column | str, lon1: Column | str,

@@ -97,19 +97,26 @@ def true_nearest_location(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("file_name", "line_no", "id", "Distance"))
 
 
-def enrich_addresses(addresses: DataFrame, gazetteer_df: DataFrame, sites: DataFrame,
+def enrich_addresses(addresses: DataFrame, gazetteer_df: DataFrame | dict, sites: DataFrame,
                      demographics: DataFrame) -> DataFrame:
     """Accepted addresses with coordinates, nearest site in cell and demographics.
 
+    ``gazetteer_df`` may be the raw gazetteer or its prepared lookups, and
+    ``sites`` may already carry geohashes.
     Addresses without coordinates or without a candidate site drop out; a site
     with two demographic rows gives two rows.  Used per micro-batch by the
     address stream and over a whole table in batch.  The address ``ID`` and
     the site ``id`` differ only in case, so the site key travels as
     ``site_id`` and takes its name in the last, positional rename.
     """
-    geocoded = geocode_address_table(addresses, gazetteer_df).where(F.col("Latitude").isNotNull())
+    if isinstance(gazetteer_df, dict):
+        geocoded = enrich.geocode_with(addresses, gazetteer_df)
+    else:
+        geocoded = geocode_address_table(addresses, gazetteer_df)
+    geocoded = geocoded.where(F.col("Latitude").isNotNull())
     hashed = add_geohash(geocoded, "Latitude", "Longitude", "geohash", 11)
-    nearest = (nearest_in_cell_for(hashed, enrich.site_geohashes(sites))
+    site_cells = sites if "geohash11" in sites.columns else enrich.site_geohashes(sites)
+    nearest = (nearest_in_cell_for(hashed, site_cells)
                .withColumnRenamed("id", "site_id"))
     with_site = hashed.join(nearest, ["geohash", "Latitude", "Longitude"])
     demo = demographics.select(F.col("location_key").alias("site_id"), "area_key", "population",
