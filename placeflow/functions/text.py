@@ -48,15 +48,3 @@ def strict_int(c: Column | str) -> Column:
     """The 32-bit integer of an optionally signed digit run, else null."""
     text = col_of(c)
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
-
-
-def strict_timestamp(c: Column | str, fmt: str, pattern: str) -> Column:
-    """Timestamp of text that has exactly the layout ``fmt``, else null.
-
-    ``pattern`` fixes the width of every field; the formatted value must also
-    read back as the same text, which rejects impossible dates and hours.
-    """
-    text = col_of(c)
-    ts = F.try_to_timestamp(text, F.lit(fmt))
-    ok = text.rlike(pattern) & (F.date_format(ts, fmt) == text)
-    return F.when(ok, ts)

@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions.text import (empty_as_null, fields, strict_decimal,
-                                      strict_int, strict_timestamp, trim_blank,
-                                      trim_chars)
+                                      strict_int, trim_blank, trim_chars)
 
 # Status feed: `yyyy/MM/dd HH:mm:ss.SSS ,country,state,city,status`.
 STATUS_TIME_FORMAT = "yyyy/MM/dd HH:mm:ss.SSS"
-STATUS_TIME_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
 STATUS_FIELDS = ["country", "state", "city", "status"]
 
 # Order feed: fourteen pipe-separated fields, in this order.
@@ -40,18 +38,25 @@ def _as_timestamp(col: str):
 # ---------------------------------------------------------------- status lines
 
 def classify_status_lines(lines: DataFrame) -> DataFrame:
-    """Status lines with parsed fields and a ``reason`` (null when accepted)."""
-    parts = fields("line", ",")
-    time_text = trim_blank(F.get(parts, 0))
-    ts = strict_timestamp(time_text, STATUS_TIME_FORMAT, STATUS_TIME_PATTERN)
+    """Status lines with parsed fields and a ``reason`` (null when accepted).
+
+    The field array and the time are computed once, in their own projection,
+    and every later expression reads them as columns.
+    """
+    split = lines.select("msg_offset", _as_timestamp("arrived").alias("arrived"), "line",
+                         fields("line", ",").alias("_f"))
+    timed = split.withColumn("_t", trim_blank(F.get(F.col("_f"), 0)))
+    timed = timed.withColumn("_ts", F.try_to_timestamp(F.col("_t"), F.lit(STATUS_TIME_FORMAT)))
+    # Formatting back must give the text itself: this rejects other layouts,
+    # missing digits and impossible dates or hours.
+    exact = F.date_format(F.col("_ts"), STATUS_TIME_FORMAT) == F.col("_t")
     reason = (F.when(F.col("line").isNull(), F.lit("null_line"))
-              .when(F.size(parts) != 5, F.lit("field_count"))
-              .when(ts.isNull(), F.lit("bad_time")))
-    named = [empty_as_null(trim_blank(F.get(parts, i + 1))).alias(name)
+              .when(F.size("_f") != 5, F.lit("field_count"))
+              .when(~F.coalesce(exact, F.lit(False)), F.lit("bad_time")))
+    named = [empty_as_null(trim_blank(F.get(F.col("_f"), i + 1))).alias(name)
              for i, name in enumerate(STATUS_FIELDS)]
-    return lines.select(
-        "msg_offset", _as_timestamp("arrived").alias("arrived"), "line",
-        reason.alias("reason"), ts.alias("ts"), *named)
+    return timed.select("msg_offset", "arrived", "line", reason.alias("reason"),
+                        F.col("_ts").alias("ts"), *named)
 
 
 def parse_status(lines: DataFrame, keep_arrival: bool = False) -> DataFrame:
@@ -87,13 +92,14 @@ def classify_order_messages(messages: DataFrame) -> DataFrame:
     accepted while an empty last field shortens the message.
     """
     stripped = F.regexp_replace(F.col("value"), r"\|+\z", "")
-    parts = fields(stripped, "|")
-    n_fields = F.when(F.col("value").isNotNull(), F.size(parts))
+    split = messages.select("msg_offset", _as_timestamp("arrived").alias("dateTime"), "value",
+                            fields(stripped, "|").alias("_f"))
+    n_fields = F.when(F.col("value").isNotNull(), F.size("_f"))
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(n_fields != 14, F.lit("field_count")))
-    named = [F.get(parts, i).alias(name) for i, name in enumerate(ORDER_FIELDS)]
-    return messages.select(
-        "msg_offset", _as_timestamp("arrived").alias("dateTime"), "value",
+    named = [F.get(F.col("_f"), i).alias(name) for i, name in enumerate(ORDER_FIELDS)]
+    return split.select(
+        "msg_offset", "dateTime", "value",
         n_fields.cast("int").alias("n_fields"), reason.alias("reason"), *named)
 
 
@@ -120,14 +126,14 @@ def order_rejects(messages: DataFrame) -> DataFrame:
 
 def classify_address_lines(lines: DataFrame) -> DataFrame:
     """Address lines split at commas, with the ID and a ``reason``."""
-    parts = fields("line", ",")
-    ident = strict_int(trim_chars(F.get(parts, 0), " "))
-    reason = (F.when(F.size(parts) < 7, F.lit("too_few_fields"))
-              .when(ident.isNull(), F.lit("bad_id")))
-    named = [F.get(parts, i + 1).alias(name) for i, name in enumerate(ADDRESS_FIELDS)]
-    return lines.select(
-        "file_name", F.col("line_no").cast("int").alias("line_no"), "line",
-        reason.alias("reason"), ident.alias("ID"), *named)
+    split = lines.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line",
+                         fields("line", ",").alias("_f"))
+    split = split.withColumn("_id", strict_int(trim_chars(F.get(F.col("_f"), 0), " ")))
+    reason = (F.when(F.size("_f") < 7, F.lit("too_few_fields"))
+              .when(F.col("_id").isNull(), F.lit("bad_id")))
+    named = [F.get(F.col("_f"), i + 1).alias(name) for i, name in enumerate(ADDRESS_FIELDS)]
+    return split.select("file_name", "line_no", "line", reason.alias("reason"),
+                        F.col("_id").alias("ID"), *named)
 
 
 def parse_addresses(lines: DataFrame) -> DataFrame:
@@ -154,14 +160,16 @@ def address_rejects(lines: DataFrame) -> DataFrame:
 
 def classify_point_lines(lines: DataFrame, col: str = "line") -> DataFrame:
     """Tab-separated ``lon<TAB>lat`` lines with values and a ``reason``."""
-    parts = fields(col, "\t")
-    lon = strict_decimal(trim_chars(F.get(parts, 0), " "))
-    lat = strict_decimal(trim_chars(F.get(parts, 1), " "))
-    in_box = lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0)
-    reason = (F.when((F.size(parts) < 2) | lon.isNull() | lat.isNull(), F.lit("unparsable"))
+    split = lines.select(F.col(col).alias("line"), fields(col, "\t").alias("_f"))
+    valued = split.select(
+        "line", F.size("_f").alias("_n"),
+        strict_decimal(trim_chars(F.get(F.col("_f"), 0), " ")).alias("lon"),
+        strict_decimal(trim_chars(F.get(F.col("_f"), 1), " ")).alias("lat"))
+    in_box = F.col("lon").between(-180.0, 180.0) & F.col("lat").between(-90.0, 90.0)
+    unreadable = (F.col("_n") < 2) | F.col("lon").isNull() | F.col("lat").isNull()
+    reason = (F.when(unreadable, F.lit("unparsable"))
               .when(~in_box, F.lit("out_of_range")))
-    return lines.select(F.col(col).alias("line"), lon.alias("lon"), lat.alias("lat"),
-                        reason.alias("reason"))
+    return valued.select("line", "lon", "lat", reason.alias("reason"))
 
 
 def parse_points(lines: DataFrame, col: str = "line") -> DataFrame:
