@@ -3,9 +3,17 @@
 Every parser classifies each input row once: accepted rows carry a null
 ``reason``, dropped rows the first rule they break.  ``parse_*`` keeps the
 accepted rows, ``*_rejects`` the others, so the two always add up to the input.
+
+Rows are selected with ``select_by_reason``, which emits each row through a
+zero-or-one element ``explode`` rather than a ``Filter``: the optimizer would
+push a filter below the staged projections and repeat the whole parse inside
+its condition, while the generator keeps one parse per row in one generated
+stage.
+
 Broker feeds may redeliver a message under the same offset; such copies are
-one message and are removed on the narrow parsed columns, after projection,
-so the de-duplication shuffle moves as few bytes as possible.
+identical rows, so they are removed with a hash ``distinct`` on the narrow
+parsed columns, after projection, keeping the shuffle small and map-side
+combined.
 """
 
 from __future__ import annotations
@@ -35,6 +43,16 @@ def _as_timestamp(col: str):
     return F.col(col).cast("timestamp")
 
 
+def select_by_reason(classified: DataFrame, cols: list[str], accepted: bool = True,
+                     reason: str = "reason") -> DataFrame:
+    """Columns ``cols`` of the rows whose ``reason`` is null (or, if not
+    ``accepted``, not null), each row parsed once."""
+    keep = F.col(reason).isNull() if accepted else F.col(reason).isNotNull()
+    row = F.struct(*[F.col(c) for c in cols])
+    picked = F.explode(F.when(keep, F.array(row)).otherwise(F.array()))
+    return classified.select(picked.alias("_row")).select(*[F.col("_row")[c].alias(c) for c in cols])
+
+
 # ---------------------------------------------------------------- status lines
 
 def classify_status_lines(lines: DataFrame) -> DataFrame:
@@ -69,18 +87,13 @@ def parse_status(lines: DataFrame, keep_arrival: bool = False) -> DataFrame:
     cols = ["msg_offset", "ts", *STATUS_FIELDS]
     if keep_arrival:
         cols.append("arrived")
-    return (classify_status_lines(lines)
-            .where(F.col("reason").isNull())
-            .select(*cols)
-            .dropDuplicates(["msg_offset"]))
+    return select_by_reason(classify_status_lines(lines), cols).distinct()
 
 
 def status_rejects(lines: DataFrame) -> DataFrame:
     """Dropped status messages with the first rule they break."""
-    return (classify_status_lines(lines)
-            .where(F.col("reason").isNotNull())
-            .select("msg_offset", "line", "reason")
-            .dropDuplicates(["msg_offset"]))
+    return select_by_reason(classify_status_lines(lines), ["msg_offset", "line", "reason"],
+                            accepted=False).distinct()
 
 
 # -------------------------------------------------------------- order messages
@@ -108,18 +121,14 @@ def parse_orders(messages: DataFrame) -> DataFrame:
 
     ``dateTime`` is the broker arrival time; fields are kept exactly as sent.
     """
-    return (classify_order_messages(messages)
-            .where(F.col("reason").isNull())
-            .select("msg_offset", "dateTime", *ORDER_FIELDS)
-            .dropDuplicates(["msg_offset"]))
+    return select_by_reason(classify_order_messages(messages),
+                            ["msg_offset", "dateTime", *ORDER_FIELDS]).distinct()
 
 
 def order_rejects(messages: DataFrame) -> DataFrame:
     """Dropped order messages with the reason and their field count."""
-    return (classify_order_messages(messages)
-            .where(F.col("reason").isNotNull())
-            .select("msg_offset", "value", "reason", "n_fields")
-            .dropDuplicates(["msg_offset"]))
+    return select_by_reason(classify_order_messages(messages),
+                            ["msg_offset", "value", "reason", "n_fields"], accepted=False).distinct()
 
 
 # --------------------------------------------------------------- address lines
@@ -142,18 +151,14 @@ def parse_addresses(lines: DataFrame) -> DataFrame:
     The first seven comma fields are used; text stays exactly as written and
     ZIP codes stay text.
     """
-    return (classify_address_lines(lines)
-            .where(F.col("reason").isNull())
-            .select("file_name", "line_no", "ID", *ADDRESS_FIELDS)
-            .dropDuplicates(["file_name", "line_no"]))
+    return select_by_reason(classify_address_lines(lines),
+                            ["file_name", "line_no", "ID", *ADDRESS_FIELDS]).distinct()
 
 
 def address_rejects(lines: DataFrame) -> DataFrame:
     """Dropped address lines with the first rule they break."""
-    return (classify_address_lines(lines)
-            .where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "line", "reason")
-            .dropDuplicates(["file_name", "line_no"]))
+    return select_by_reason(classify_address_lines(lines),
+                            ["file_name", "line_no", "line", "reason"], accepted=False).distinct()
 
 
 # ----------------------------------------------------------------- point lines
@@ -177,16 +182,12 @@ def parse_points(lines: DataFrame, col: str = "line") -> DataFrame:
 
     Repeated lines stay repeated; values are the exact doubles of the text.
     """
-    return (classify_point_lines(lines, col)
-            .where(F.col("reason").isNull())
-            .select("line", "lon", "lat"))
+    return select_by_reason(classify_point_lines(lines, col), ["line", "lon", "lat"])
 
 
 def point_rejects(lines: DataFrame, col: str = "line") -> DataFrame:
     """Point lines that are not valid points, with the reason."""
-    return (classify_point_lines(lines, col)
-            .where(F.col("reason").isNotNull())
-            .select("line", "reason"))
+    return select_by_reason(classify_point_lines(lines, col), ["line", "reason"], accepted=False)
 
 
 # ------------------------------------------------------------------ key-value

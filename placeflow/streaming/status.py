@@ -32,16 +32,16 @@ WINDOW_KEYS = ["window_start", "state"]
 
 def stream_events(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Accepted status events of a line stream, each offset once."""
-    accepted = records.classify_status_lines(lines).where(F.col("reason").isNull())
-    return (accepted.select("msg_offset", "ts", *NAME_COLUMNS)
-            .withWatermark("ts", lateness)
+    accepted = records.select_by_reason(records.classify_status_lines(lines),
+                                        ["msg_offset", "ts", *NAME_COLUMNS])
+    return (accepted.withWatermark("ts", lateness)
             .dropDuplicatesWithinWatermark(["msg_offset"]))
 
 
 def stream_rejects(lines: DataFrame) -> DataFrame:
     """Rejected status lines of a stream with their reason."""
-    return (records.classify_status_lines(lines).where(F.col("reason").isNotNull())
-            .select("msg_offset", "line", "reason"))
+    return records.select_by_reason(records.classify_status_lines(lines),
+                                    ["msg_offset", "line", "reason"], accepted=False)
 
 
 def start_rejects(lines: DataFrame, path: str, checkpoint: str,
