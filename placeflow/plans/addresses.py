@@ -79,8 +79,7 @@ def geohash_cell_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_in_cell_for(points: DataFrame, sites: DataFrame) -> DataFrame:
     """Nearest site in the cell per distinct (geohash, Latitude, Longitude)."""
-    distinct = points.select("geohash", "Latitude", "Longitude").distinct()
-    return enrich.nearest_in_cell(distinct, sites, ["Latitude", "Longitude", "geohash"])
+    return enrich.nearest_in_cell(points.select("geohash", "Latitude", "Longitude"), sites)
 
 
 def nearest_location_in_cell(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,12 +20,13 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False,
               mode: str = "overwrite") -> None:
-    """Write CSV with a header; ``single_file`` funnels the rows into one part file.
+    """Write CSV with a header; ``single_file`` writes exactly one part file.
 
-    One file means one writing task, so use it only for outputs meant to be
-    handed on as a single file.
+    The rows are computed in parallel and only the final write runs as one
+    task (``repartition(1)``, not ``coalesce(1)``, which would pull the whole
+    computation into that task).  Use it only for outputs handed on as one file.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode(mode).options(**CSV_OPTIONS).option("sep", sep).csv(path)
 
 
