@@ -234,3 +234,102 @@ SELECT 'gazetteer' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM gaz
 UNION ALL SELECT 'locations', CAST(count(*) AS BIGINT) FROM locations
 UNION ALL SELECT 'demographics', CAST(count(*) AS BIGINT) FROM demographics
 """
+
+
+def _bisection_geohash_sql(name: str, source: str, key_cols: str, lat: str, lon: str) -> str:
+    """A CTE ``name`` of (key columns, geohash11) built by literal bisection.
+
+    Every step halves one range (longitude first) and records a 1 when the
+    value is at or above the midpoint: the textbook construction, independent
+    of the arithmetic the jobs use.
+    """
+    chars = " || ".join(
+        f"substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST(((code >> {55 - 5 * (i + 1)}) & 31) AS INTEGER) + 1, 1)"
+        for i in range(11))
+    return f"""
+, {name}_steps AS (
+    WITH RECURSIVE bis AS (
+        SELECT {key_cols}, {lat} AS y, {lon} AS x, 0 AS step,
+               -180.0::DOUBLE AS x0, 180.0::DOUBLE AS x1, -90.0::DOUBLE AS y0, 90.0::DOUBLE AS y1,
+               0::BIGINT AS code
+        FROM {source} WHERE {lat} IS NOT NULL AND {lon} IS NOT NULL
+        UNION ALL
+        SELECT {key_cols}, y, x, step + 1,
+               CASE WHEN step % 2 = 0 AND x >= (x0 + x1) / 2 THEN (x0 + x1) / 2 ELSE x0 END,
+               CASE WHEN step % 2 = 0 AND x < (x0 + x1) / 2 THEN (x0 + x1) / 2 ELSE x1 END,
+               CASE WHEN step % 2 = 1 AND y >= (y0 + y1) / 2 THEN (y0 + y1) / 2 ELSE y0 END,
+               CASE WHEN step % 2 = 1 AND y < (y0 + y1) / 2 THEN (y0 + y1) / 2 ELSE y1 END,
+               code * 2 + CASE WHEN step % 2 = 0 THEN CAST(x >= (x0 + x1) / 2 AS INTEGER)
+                               ELSE CAST(y >= (y0 + y1) / 2 AS INTEGER) END
+        FROM bis WHERE step < 55
+    )
+    SELECT * FROM bis WHERE step = 55
+), {name} AS (
+    SELECT {key_cols}, y AS lat, x AS lon, {chars} AS geohash11 FROM {name}_steps
+)
+"""
+
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (f"2 * 6371008.8 * asin(least(1.0, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+            f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))")
+
+
+SITE_HASHES_CTE = "WITH site_src AS (SELECT location_key, lat, lon FROM locations)" + \
+    _bisection_geohash_sql("site_hash", "site_src", "location_key", "lat", "lon")
+
+LOCATION_GEOHASH_SQL = SITE_HASHES_CTE + """
+SELECT location_key, geohash11, substr(geohash11, 1, 5) AS geohash5 FROM site_hash
+"""
+
+GEOCODED_HASHES_CTE = GEOCODE_CTE + """
+, located AS (SELECT * FROM geocoded WHERE Latitude IS NOT NULL)
+, site_src AS (SELECT location_key, lat, lon FROM locations)
+""" + _bisection_geohash_sql("addr_hash", "located", "file_name, line_no", "Latitude", "Longitude") \
+    + _bisection_geohash_sql("site_hash", "site_src", "location_key", "lat", "lon")
+
+GEOHASH_CELL_CANDIDATES_SQL = GEOCODED_HASHES_CTE + """
+SELECT a.file_name, a.line_no, s.location_key
+FROM addr_hash a JOIN site_hash s ON substr(a.geohash11, 1, 5) = substr(s.geohash11, 1, 5)
+"""
+
+NEAREST_CTE = GEOCODED_HASHES_CTE + f"""
+, points AS (SELECT DISTINCT geohash11 AS geohash, lat AS Latitude, lon AS Longitude FROM addr_hash)
+, pairs AS (
+    SELECT p.*, s.location_key, s.lat AS Lat, s.lon AS Lon,
+           {_haversine_sql('p.Latitude', 'p.Longitude', 's.lat', 's.lon')} AS d
+    FROM points p JOIN site_hash s ON substr(p.geohash, 1, 5) = substr(s.geohash11, 1, 5)
+)
+, nearest AS (
+    SELECT Latitude, Longitude, geohash,
+           arg_min(Lat, (d, location_key)) AS Lat, arg_min(Lon, (d, location_key)) AS Lon,
+           arg_min(location_key, (d, location_key)) AS id, min(d) AS Distance
+    FROM pairs GROUP BY Latitude, Longitude, geohash
+)
+"""
+
+NEAREST_LOCATION_IN_CELL_SQL = NEAREST_CTE + "SELECT * FROM nearest"
+
+ENRICHED_CTE = NEAREST_CTE + """
+, enriched AS (
+    SELECT g.file_name, g.line_no, g.ID, g.Latitude, g.Longitude, g.GeoScore, h.geohash11 AS geohash,
+           n.id AS site_id, n.Lat, n.Lon, n.Distance, d.area_key, d.population, d.households,
+           d.median_income, d.median_age
+    FROM located g
+    JOIN addr_hash h ON g.file_name = h.file_name AND g.line_no = h.line_no
+    JOIN nearest n ON n.geohash = h.geohash11 AND n.Latitude = g.Latitude AND n.Longitude = g.Longitude
+    JOIN demographics d ON d.location_key = n.id
+)
+"""
+
+ADDRESS_ENRICHMENT_SQL = ENRICHED_CTE + """
+SELECT file_name, line_no, ID, Latitude, Longitude, GeoScore, geohash, site_id AS "id", Lat, Lon,
+       Distance, area_key, population, households, median_income, median_age
+FROM enriched
+"""
+
+ADDRESS_AREA_ASSETS_SQL = ENRICHED_CTE + """
+SELECT e.file_name, e.line_no, e.ID, e.site_id AS "id", e.area_key, a.area_name, a.total_assets,
+       a.deposits, a.loans
+FROM enriched e JOIN area_assets a ON e.area_key = a.code
+"""

@@ -163,6 +163,8 @@ SQL_CASES = [
     ("status_stats_upsert", sm.status_stats_upsert, sm.STATUS_STATS_UPSERT_SQL),
     ("order_ingest_stream", sm.order_ingest_stream, sm.ORDER_INGEST_STREAM_SQL),
     ("log_word_count_stream", sm.log_word_count_stream, sm.LOG_WORD_COUNT_STREAM_SQL),
+    ("address_enrichment_stream", sm.address_enrichment_stream, ad.ADDRESS_ENRICHMENT_SQL),
+    ("geocode_snapshot_refresh", sm.geocode_snapshot_refresh, sm.GEOCODE_SNAPSHOT_REFRESH_SQL),
 ]
 
 
