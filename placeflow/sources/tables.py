@@ -61,3 +61,21 @@ def split_key_value(lines: DataFrame, col: str = "value", sep: str = "\t") -> Da
 def read_key_value_text(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Text file of ``key<sep>value`` lines, as Hadoop's key-value input reads it."""
     return split_key_value(read_lines(spark, path), "value", sep)
+
+
+def read_catalog_table(spark: SparkSession, name: str, view: str | None = None,
+                       cache: bool = False, required: Sequence[str] = ()) -> DataFrame:
+    """A catalog table, optionally named as a temporary view and cached.
+
+    ``required`` columns are checked up front, so a job fails before it runs
+    rather than halfway through.
+    """
+    df = spark.table(name)
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"table {name} lacks columns {missing}")
+    if cache:
+        df = df.cache()
+    if view:
+        df.createOrReplaceTempView(view)
+    return df

@@ -172,3 +172,36 @@ SQL_CASES = [
 def test_stream_job_matches_sql(spark, sf001, name, job, sql):
     from tests.oracle import assert_same
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_batch_word_count_restarts_each_trigger(spark, scratch):
+    folder = os.path.join(scratch, "text")
+    os.makedirs(folder)
+    for i in range(2):
+        with open(os.path.join(folder, f"part-{i}.txt"), "w") as fh:
+            fh.write("a b a\n")
+    out = feeds.BatchTable(os.path.join(scratch, "counts"))
+    lines = spark.readStream.option("maxFilesPerTrigger", 1).text(folder).withColumnRenamed(
+        "value", "line")
+    run_until_idle(feeds.start_batch_word_count(lines, out, os.path.join(scratch, "ckpt"),
+                                                trigger=ONCE))
+    rows = spark.read.parquet(out.path).collect()
+    per_batch = {}
+    for r in rows:
+        per_batch.setdefault(r.batch_id, {})[r.word] = r["count"]
+    assert list(per_batch.values()) == [{"a": 2, "b": 1}, {"a": 2, "b": 1}]
+
+
+def test_text_file_stream_numbers_lines(spark, scratch):
+    from placeflow.sources.streams import stream_text_files
+    folder = os.path.join(scratch, "drop")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "addr_1.csv"), "w") as fh:
+        fh.write("ID,a\n1,x\r\n\n2,y\n")
+    got = []
+    q = stream_text_files(spark, folder).writeStream.foreachBatch(
+        lambda df, _: got.extend(tuple(r) for r in df.collect())).trigger(availableNow=True) \
+        .option("checkpointLocation", os.path.join(scratch, "ck")).start()
+    run_until_idle(q)
+    assert sorted(got) == [("addr_1.csv", 1, "ID,a"), ("addr_1.csv", 2, "1,x"),
+                           ("addr_1.csv", 3, ""), ("addr_1.csv", 4, "2,y")]
