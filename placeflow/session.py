@@ -7,8 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here assumes: UTC wall time, adaptive execution with
-# skew splitting, and Arrow for the few Python-side steps.
+# skew splitting, Arrow for the few Python-side steps, and streaming state
+# kept in RocksDB (off-heap, incremental checkpoints) so large state does not
+# live on the JVM heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -15,7 +15,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
-    """One Parquet table of a data folder; ``columns`` prunes the scan."""
+    """One Parquet table of a data folder; ``columns`` prunes the scan.
+
+    The tables hold UTC wall times, so the session time zone is pinned to UTC:
+    dates, hours and formatted times then read the stored wall time as is.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 
