@@ -77,17 +77,20 @@ def classify_status_lines(lines: DataFrame) -> DataFrame:
                         F.col("_ts").alias("ts"), *named)
 
 
-def parse_status(lines: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def parse_status(lines: DataFrame, keep_arrival: bool = False,
+                 columns: list[str] | None = None) -> DataFrame:
     """Typed status events, one per distinct ``msg_offset``.
 
     Output: msg_offset, ts, country, state, city, status (and ``arrived`` when
-    ``keep_arrival``).  Times are UTC wall time; names keep case and Unicode,
-    are trimmed of spaces and tabs, and empty names become null.
+    ``keep_arrival``); ``columns`` narrows that to msg_offset and the named
+    columns, so a report shuffles only what it reads.  Times are UTC wall
+    time; names keep case and Unicode, are trimmed of spaces and tabs, and
+    empty names become null.
     """
-    cols = ["msg_offset", "ts", *STATUS_FIELDS]
-    if keep_arrival:
-        cols.append("arrived")
-    return select_by_reason(classify_status_lines(lines), cols).distinct()
+    cols = ["ts", *STATUS_FIELDS] + (["arrived"] if keep_arrival else [])
+    if columns is not None:
+        cols = [c for c in columns if c != "msg_offset"]
+    return select_by_reason(classify_status_lines(lines), ["msg_offset", *cols]).distinct()
 
 
 def status_rejects(lines: DataFrame) -> DataFrame:
@@ -116,13 +119,15 @@ def classify_order_messages(messages: DataFrame) -> DataFrame:
         n_fields.cast("int").alias("n_fields"), reason.alias("reason"), *named)
 
 
-def parse_orders(messages: DataFrame) -> DataFrame:
+def parse_orders(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Well-formed 14-field orders, one per distinct ``msg_offset``.
 
     ``dateTime`` is the broker arrival time; fields are kept exactly as sent.
+    ``columns`` narrows the output to msg_offset and the named columns.
     """
-    return select_by_reason(classify_order_messages(messages),
-                            ["msg_offset", "dateTime", *ORDER_FIELDS]).distinct()
+    cols = ["dateTime", *ORDER_FIELDS] if columns is None else [
+        c for c in columns if c != "msg_offset"]
+    return select_by_reason(classify_order_messages(messages), ["msg_offset", *cols]).distinct()
 
 
 def order_rejects(messages: DataFrame) -> DataFrame:

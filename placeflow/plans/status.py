@@ -27,8 +27,14 @@ def status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "status_lines")
 
 
-def status_events(spark: SparkSession, data_dir: str, keep_arrival: bool = False) -> DataFrame:
-    return records.parse_status(status_lines(spark, data_dir), keep_arrival)
+def status_events(spark: SparkSession, data_dir: str, keep_arrival: bool = False,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Parsed events; ``columns`` keeps only what a report reads (plus msg_offset)."""
+    return records.parse_status(status_lines(spark, data_dir), keep_arrival, columns)
+
+
+def _events_for(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
+    return status_events(spark, data_dir, columns=["ts", *reports.LEVEL_DIMS[level]])
 
 
 def status_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +46,8 @@ def status_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.late_events(status_events(spark, data_dir, keep_arrival=True),
-                               LATENESS_LIMIT_S)
+    events = status_events(spark, data_dir, columns=["ts", "arrived", "state"])
+    return reports.late_events(events, LATENESS_LIMIT_S)
 
 
 def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +55,15 @@ def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.per_second_counts(status_events(spark, data_dir), "country")
+    return reports.per_second_counts(_events_for(spark, data_dir, "country"), "country")
 
 
 def state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.per_second_counts(status_events(spark, data_dir), "state")
+    return reports.per_second_counts(_events_for(spark, data_dir, "state"), "state")
 
 
 def city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.per_second_counts(status_events(spark, data_dir), "city")
+    return reports.per_second_counts(_events_for(spark, data_dir, "city"), "city")
 
 
 def stats_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,65 +73,69 @@ def stats_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_hours_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     # Filtering the events before counting gives exactly the statistics rows
     # of the window, and keeps the other seconds out of the shuffle.
-    events = status_events(spark, data_dir)
+    events = _events_for(spark, data_dir, "state")
     window = events.where(reports.in_recent_hours(events["ts"], RECENT_HOURS, AS_OF))
     return reports.per_second_counts(window, "state")
 
 
 def country_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.recent_totals(status_events(spark, data_dir), "country", RECENT_HOURS, AS_OF)
+    return reports.recent_totals(_events_for(spark, data_dir, "country"), "country", RECENT_HOURS,
+                                 AS_OF)
 
 
 def state_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.recent_totals(status_events(spark, data_dir), "state", RECENT_HOURS, AS_OF)
+    return reports.recent_totals(_events_for(spark, data_dir, "state"), "state", RECENT_HOURS,
+                                 AS_OF)
 
 
 def city_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.recent_totals(status_events(spark, data_dir), "city", RECENT_HOURS, AS_OF)
+    return reports.recent_totals(_events_for(spark, data_dir, "city"), "city", RECENT_HOURS,
+                                 AS_OF)
 
 
 def country_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hourly_totals(status_events(spark, data_dir), "country", REPORT_DAY)
+    return reports.hourly_totals(_events_for(spark, data_dir, "country"), "country", REPORT_DAY)
 
 
 def state_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hourly_totals(status_events(spark, data_dir), "state", REPORT_DAY)
+    return reports.hourly_totals(_events_for(spark, data_dir, "state"), "state", REPORT_DAY)
 
 
 def city_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hourly_totals(status_events(spark, data_dir), "city", REPORT_DAY)
+    return reports.hourly_totals(_events_for(spark, data_dir, "city"), "city", REPORT_DAY)
 
 
 def country_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.period_totals(status_events(spark, data_dir), "country", "week")
+    return reports.period_totals(_events_for(spark, data_dir, "country"), "country", "week")
 
 
 def state_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.period_totals(status_events(spark, data_dir), "state", "week")
+    return reports.period_totals(_events_for(spark, data_dir, "state"), "state", "week")
 
 
 def city_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.period_totals(status_events(spark, data_dir), "city", "week")
+    return reports.period_totals(_events_for(spark, data_dir, "city"), "city", "week")
 
 
 def country_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.period_totals(status_events(spark, data_dir), "country", "month")
+    return reports.period_totals(_events_for(spark, data_dir, "country"), "country", "month")
 
 
 def state_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.period_totals(status_events(spark, data_dir), "state", "month")
+    return reports.period_totals(_events_for(spark, data_dir, "state"), "state", "month")
 
 
 def city_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.period_totals(status_events(spark, data_dir), "city", "month")
+    return reports.period_totals(_events_for(spark, data_dir, "city"), "city", "month")
 
 
 def state_weekly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.period_totals(status_events(spark, data_dir), "state", "week_by_year")
+    return reports.period_totals(_events_for(spark, data_dir, "state"), "state", "week_by_year")
 
 
 def city_failure_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.failure_share(status_events(spark, data_dir), "city")
+    events = status_events(spark, data_dir, columns=["city", "status"])
+    return reports.failure_share(events, "city")
 
 
 # ----------------------------------------------------------------------------
