@@ -54,8 +54,14 @@ def concat_by_key(pairs: DataFrame, key: str, value: str, order_by: str,
 
 
 def sort_by_key(pairs: DataFrame, key: str = "key") -> DataFrame:
-    """Global ascending sort by key; range-partitioned, so it scales out."""
-    return pairs.orderBy(F.col(key).asc_nulls_first())
+    """Global ascending sort by key, duplicates kept.
+
+    The sort is range-partitioned.  Equal keys may come in any order, so a
+    hash of the whole row breaks ties: a key holding a large share of the rows
+    then spreads over several range partitions instead of landing in one.
+    """
+    tie = F.xxhash64(*[F.col(c) for c in pairs.columns])
+    return pairs.orderBy(F.col(key).asc_nulls_first(), tie)
 
 
 def first_rows(df: DataFrame, n: int, order_by: list[str], rank: str = "rn") -> DataFrame:

@@ -52,3 +52,31 @@ def test_keyed_store_keeps_latest_and_replays_idempotently(spark, scratch):
     got = sorted(map(tuple, store.read(spark).collect()), key=repr)
     assert got == [("a", 3), ("b", 1), (None, 2)]
     assert store.history(spark).count() == 4
+
+
+def test_compacted_store_reads_the_same(spark, scratch):
+    store = KeyedStore(os.path.join(scratch, "s1"), ["k"])
+    schema = "k string, n long"
+    store.upsert(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    store.upsert(spark.createDataFrame([("a", 2)], schema), 1)
+    compact = store.compact_to(spark, os.path.join(scratch, "s2"), 1)
+    compact.upsert(spark.createDataFrame([("b", 5)], schema), 2)
+    assert sorted(map(tuple, compact.read(spark).collect())) == [("a", 2), ("b", 5)]
+    assert compact.history(spark).select("batch_id").distinct().count() == 2
+
+
+def test_sort_by_key_spreads_a_hot_key(spark):
+    from placeflow.operators.tables import sort_by_key
+    rows = [(1, f"v{i % 7}") for i in range(3000)] + [(k, "x") for k in range(2, 50)] + [(0, None)]
+    pairs = spark.createDataFrame(rows, "key long, value string").repartition(4)
+    # Small test data would otherwise be coalesced into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = sort_by_key(pairs)
+        keys = [r.key for r in out.collect()]
+        per_partition = out.rdd.mapPartitions(
+            lambda it: [sum(1 for r in it if r.key == 1)]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert keys == sorted(keys) and len(keys) == len(rows)
+    assert sum(1 for n in per_partition if n > 0) > 1
