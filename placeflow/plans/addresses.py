@@ -236,7 +236,7 @@ UNION ALL SELECT 'demographics', CAST(count(*) AS BIGINT) FROM demographics
 """
 
 
-def _bisection_geohash_sql(name: str, source: str, key_cols: str, lat: str, lon: str) -> str:
+def bisection_geohash_sql(name: str, source: str, key_cols: str, lat: str, lon: str) -> str:
     """A CTE ``name`` of (key columns, geohash11) built by literal bisection.
 
     Every step halves one range (longitude first) and records a 1 when the
@@ -276,7 +276,7 @@ def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
 
 SITE_HASHES_CTE = "WITH site_src AS (SELECT location_key, lat, lon FROM locations)" + \
-    _bisection_geohash_sql("site_hash", "site_src", "location_key", "lat", "lon")
+    bisection_geohash_sql("site_hash", "site_src", "location_key", "lat", "lon")
 
 LOCATION_GEOHASH_SQL = SITE_HASHES_CTE + """
 SELECT location_key, geohash11, substr(geohash11, 1, 5) AS geohash5 FROM site_hash
@@ -285,8 +285,8 @@ SELECT location_key, geohash11, substr(geohash11, 1, 5) AS geohash5 FROM site_ha
 GEOCODED_HASHES_CTE = GEOCODE_CTE + """
 , located AS (SELECT * FROM geocoded WHERE Latitude IS NOT NULL)
 , site_src AS (SELECT location_key, lat, lon FROM locations)
-""" + _bisection_geohash_sql("addr_hash", "located", "file_name, line_no", "Latitude", "Longitude") \
-    + _bisection_geohash_sql("site_hash", "site_src", "location_key", "lat", "lon")
+""" + bisection_geohash_sql("addr_hash", "located", "file_name, line_no", "Latitude", "Longitude") \
+    + bisection_geohash_sql("site_hash", "site_src", "location_key", "lat", "lon")
 
 GEOHASH_CELL_CANDIDATES_SQL = GEOCODED_HASHES_CTE + """
 SELECT a.file_name, a.line_no, s.location_key

@@ -81,3 +81,9 @@ SELECT u.ADMINCODE, u.group_name,
 FROM unlabeled u JOIN centroids c ON u.group_name = c.group_name
 GROUP BY u.ADMINCODE, u.group_name
 """
+
+MARKET_EXTRACT_SQL = "SELECT m.*, " + ", ".join(
+    f'l{i}.cluster_id AS "{g}clusterId"' for i, g in enumerate(mk.LABEL_ORDER)) + \
+    " FROM market_regions m " + " ".join(
+    f"JOIN (SELECT ADMINCODE, cluster_id FROM segment_labels WHERE group_name = '{g}') l{i} "
+    f"ON l{i}.ADMINCODE = m.ADMINCODE" for i, g in enumerate(mk.LABEL_ORDER))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.operators.sqlviews import query_views as run_sql
 from placeflow.plans import addresses, status
+from placeflow.plans.addresses import bisection_geohash_sql
+from placeflow.plans.status import STATUS_EVENTS_CTE
 
 # A report written the way analysts query the views: recent events per state
 # and known sites per 3-character geohash cell.
@@ -32,3 +34,14 @@ def query_views(spark: SparkSession, data_dir: str, sql: str = RECENT_AND_CELLS_
     args = params or {"hours": status.RECENT_HOURS,
                       "as_of": dt.datetime.combine(status.AS_OF.date(), status.AS_OF.time())}
     return run_sql(spark, sql, views, args)
+
+
+QUERY_VIEWS_SQL = STATUS_EVENTS_CTE + """
+, site_src AS (SELECT location_key, lat, lon FROM locations)
+""" + bisection_geohash_sql("site_hash", "site_src", "location_key", "lat", "lon") + """
+SELECT 'recent_state' AS report, state AS name, count(*) AS n FROM status_events
+WHERE ts >= TIMESTAMP '2026-03-31 08:00:00' AND ts < TIMESTAMP '2026-03-31 19:00:00' GROUP BY state
+UNION ALL
+SELECT 'site_cell' AS report, substr(geohash11, 1, 3) AS name, count(*) AS n FROM site_hash
+GROUP BY substr(geohash11, 1, 3)
+"""

@@ -11,6 +11,7 @@ CASES = [
     ("market_spend_groups", mp.market_spend_groups, mp.MARKET_SPEND_GROUPS_SQL),
     ("market_total_spend", mp.market_total_spend, mp.MARKET_TOTAL_SPEND_SQL),
     ("missing_cluster_labels", mp.missing_cluster_labels, mp.MISSING_CLUSTER_LABELS_SQL),
+    ("market_extract", mp.market_extract, mp.MARKET_EXTRACT_SQL),
 ]
 
 

@@ -165,6 +165,7 @@ SQL_CASES = [
     ("log_word_count_stream", sm.log_word_count_stream, sm.LOG_WORD_COUNT_STREAM_SQL),
     ("address_enrichment_stream", sm.address_enrichment_stream, ad.ADDRESS_ENRICHMENT_SQL),
     ("geocode_snapshot_refresh", sm.geocode_snapshot_refresh, sm.GEOCODE_SNAPSHOT_REFRESH_SQL),
+    ("keyed_stats_read", sm.keyed_stats_read, sm.KEYED_STATS_READ_SQL),
 ]
 
 

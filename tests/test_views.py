@@ -31,3 +31,8 @@ def test_caller_views_and_params(spark):
                       {"lo": 2})
     assert sorted(map(tuple, out.collect())) == [("a", 1), ("b", 1)]
     assert dt.date(2026, 3, 31) == st.AS_OF.date()
+
+
+def test_query_views_matches_sql(spark, sf001):
+    from tests.oracle import assert_same
+    assert_same(views.query_views(spark, sf001), sf001, views.QUERY_VIEWS_SQL)
