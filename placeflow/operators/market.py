@@ -113,8 +113,9 @@ def kmeans_labels(market: DataFrame, k: int = 6, iterations: int = 10) -> DataFr
     """Cluster regions by per-head spend within each group (1-D k-means).
 
     Centres start at the group's spend quantiles (i + 0.5) / k, then Lloyd
-    steps alternate assignment and re-centring for all groups at once.  Each
-    step is checkpointed to keep the plan short.  Clusters are numbered 0 to
+    steps alternate assignment and re-centring for all groups at once, up to
+    ``iterations`` times or until no centre moves.  Each step is checkpointed
+    to keep the plan short.  Clusters are numbered 0 to
     k - 1 by increasing centre.  Returns ADMINCODE, group_name, cluster_id,
     NAME, MALE, FEMALE, the layout of the label tables.
     """
@@ -133,12 +134,21 @@ def kmeans_labels(market: DataFrame, k: int = 6, iterations: int = 10) -> DataFr
                 .groupBy("ADMINCODE", "group_name", "spend").agg(best.alias("_b"))
                 .select("ADMINCODE", "group_name", "spend", F.col("_b.centre").alias("centre")))
 
+    def snapshot(c: DataFrame) -> list[tuple]:
+        # At most k centres per group: a few dozen rows.
+        return sorted((r.group_name, r.centre) for r in c.collect())
+
+    previous = snapshot(centres)
     for _ in range(iterations):
         assigned = assign(centres)
         updated = (assigned.groupBy("group_name", "centre")
                    .agg(F.avg("spend").alias("next"))
                    .select("group_name", F.col("next").alias("centre")))
         centres = updated.checkpoint()
+        current = snapshot(centres)
+        if current == previous:
+            break
+        previous = current
 
     ranked = centres.withColumn(
         "cluster_id", F.dense_rank().over(Window.partitionBy("group_name").orderBy("centre")) - 1)
