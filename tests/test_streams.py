@@ -206,3 +206,17 @@ def test_text_file_stream_numbers_lines(spark, scratch):
     run_until_idle(q)
     assert sorted(got) == [("addr_1.csv", 1, "ID,a"), ("addr_1.csv", 2, "1,x"),
                            ("addr_1.csv", 3, ""), ("addr_1.csv", 4, "2,y")]
+
+
+def test_order_ingest_calls_the_service_per_batch(spark, sf001, scratch):
+    messages = od.order_messages(spark, sf001)
+    ticks = feeds.BatchTable(os.path.join(scratch, "ticks"))
+    answers = feeds.BatchTable(os.path.join(scratch, "answers"))
+    stream = sm.stream_table(spark, sf001, "order_messages")
+    run_until_idle(*feeds.start_order_ingest(stream, ticks.write, os.path.join(scratch, "ck"),
+                                             trigger=ONCE, lookup=od.offline_geocoder,
+                                             responses=answers))
+    got = answers.read(spark)
+    assert got.count() == od.order_parse(spark, sf001).count() == ticks.read(spark).count()
+    assert got.where(F.col("response").isNull() & F.col("error").isNull()).count() == 0
+    assert messages.count() > 0
