@@ -18,7 +18,7 @@ from placeflow.sources.tables import read_table
 
 # Country code of the address files; the gazetteer covers several countries.
 ADDRESS_COUNTRY = "QAX"
-# area_assets is a fixed-size reference table (one row per area code).
+# area_assets is a fixed-size lookup table (one row per area code).
 AREA_ASSETS_MAX_ROWS = 100_000
 
 ENRICHED_COLUMNS = [
