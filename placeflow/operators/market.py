@@ -130,6 +130,7 @@ def kmeans_labels(market: DataFrame, k: int = 6, iterations: int = 10) -> DataFr
     def assign(c: DataFrame) -> DataFrame:
         best = F.min(F.struct(F.abs(F.col("spend") - F.col("centre")).alias("d"),
                               F.col("centre").alias("centre")))
+        # At most k centres for each of the ten groups.
         return (spends.join(F.broadcast(c), "group_name")
                 .groupBy("ADMINCODE", "group_name", "spend").agg(best.alias("_b"))
                 .select("ADMINCODE", "group_name", "spend", F.col("_b.centre").alias("centre")))
@@ -152,7 +153,7 @@ def kmeans_labels(market: DataFrame, k: int = 6, iterations: int = 10) -> DataFr
 
     ranked = centres.withColumn(
         "cluster_id", F.dense_rank().over(Window.partitionBy("group_name").orderBy("centre")) - 1)
-    labelled = assign(centres).join(F.broadcast(ranked), ["group_name", "centre"])
+    labelled = assign(centres).join(F.broadcast(ranked), ["group_name", "centre"])  # k per group
     people = market.select("ADMINCODE", "NAME", "MALE", "FEMALE")
     return (labelled.join(people, "ADMINCODE")
             .select("ADMINCODE", "group_name", F.col("cluster_id").cast("int"), "NAME",

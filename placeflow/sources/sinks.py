@@ -19,12 +19,13 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False,
-              mode: str = "overwrite") -> None:
+              mode: str = "errorifexists") -> None:
     """Write CSV with a header; ``single_file`` writes exactly one part file.
 
     The rows are computed in parallel and only the final write runs as one
     task (``repartition(1)``, not ``coalesce(1)``, which would pull the whole
     computation into that task).  Use it only for outputs handed on as one file.
+    An existing ``path`` is an error unless ``mode`` says otherwise.
     """
     out = df.repartition(1) if single_file else df
     out.write.mode(mode).options(**CSV_OPTIONS).option("sep", sep).csv(path)
