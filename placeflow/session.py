@@ -36,6 +36,12 @@ def build_session(master: str | None = None, app_name: str = "placeflow",
     return spark
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Read timestamps as UTC wall time, as the feeds store them."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder every executor can reach, taken from ``spark.checkpoint.dir``.
 

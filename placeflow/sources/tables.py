@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placeflow.session import pin_utc
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -20,8 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     The tables hold UTC wall times, so the session time zone is pinned to UTC:
     dates, hours and formatted times then read the stored wall time as is.
     """
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    pin_utc(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 
