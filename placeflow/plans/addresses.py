@@ -29,26 +29,32 @@ ENRICHED_COLUMNS = [
 
 
 def address_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw address lines (file_name, line_no, line) of dropped files."""
     return read_table(spark, data_dir, "address_lines")
 
 
 def address_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted address lines as typed records: ID and six text fields, each line once."""
     return records.parse_addresses(address_lines(spark, data_dir))
 
 
 def address_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address lines that are not accepted, with 'too_few_fields' or 'bad_id'."""
     return records.address_rejects(address_lines(spark, data_dir))
 
 
 def gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference coordinates for addresses."""
     return read_table(spark, data_dir, "gazetteer")
 
 
 def locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known sites: key and coordinates."""
     return read_table(spark, data_dir, "locations", ["location_key", "lat", "lon"])
 
 
 def geocode_address_table(addresses: DataFrame, gazetteer_df: DataFrame) -> DataFrame:
+    """Geocode parsed addresses against a gazetteer for the address country."""
     return enrich.geocode(addresses, gazetteer_df, ADDRESS_COUNTRY)
 
 
@@ -83,6 +89,7 @@ def nearest_in_cell_for(points: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def nearest_location_in_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest site inside each geocoded point's 5-character geohash cell, with the distance in metres."""
     sites = enrich.site_geohashes(locations(spark, data_dir))
     return nearest_in_cell_for(geocoded_points(spark, data_dir), sites)
 

@@ -10,10 +10,15 @@ from placeflow.sources.tables import read_table
 
 
 def service_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service log table."""
     return read_table(spark, data_dir, "service_log")
 
 
 def delay_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Milliseconds read from each log message.
+
+    The number before 'ms' (any case), 0.0 for other units, null when unreadable.
+    """
     return logs.extract_delays(service_log(spark, data_dir))
 
 
@@ -22,14 +27,17 @@ def _host_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_mean_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, sum and mean of the readable delays per host."""
     return logs.delay_mean_by(_host_delays(spark, data_dir), "host")
 
 
 def approx_delay_quantiles_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of delays per host, with exact counts."""
     return logs.delay_quantiles_by(_host_delays(spark, data_dir), "host")
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each space-separated token over all log messages, case kept."""
     return tables.word_count(service_log(spark, data_dir), "message")
 
 

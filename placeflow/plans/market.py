@@ -12,10 +12,12 @@ from placeflow.sources.tables import read_table
 
 
 def market_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumer spending per region."""
     return read_table(spark, data_dir, "market_regions")
 
 
 def segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster labels per region and spending group."""
     return read_table(spark, data_dir, "segment_labels")
 
 
@@ -28,14 +30,17 @@ def market_spend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's spending over all twenty categories, rounded to cents of a million."""
     return mk.total_spend(market_regions(spark, data_dir))
 
 
 def missing_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster labels for regions unlabelled in a group, by the nearest centroid of per-head spend."""
     return mk.nearest_centroid_labels(market_regions(spark, data_dir), segment_labels(spark, data_dir))
 
 
 def spend_group_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster labels computed from spending: k-means on per-head spend within each group."""
     return mk.kmeans_labels(market_regions(spark, data_dir))
 
 

@@ -24,6 +24,7 @@ LATENESS_LIMIT_S = 3600.0
 
 
 def status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw status lines (msg_offset, arrived, line) from the broker."""
     return read_table(spark, data_dir, "status_lines")
 
 
@@ -38,102 +39,125 @@ def _events_for(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
 
 
 def status_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed status events (time, place, status), one per distinct offset."""
     return status_events(spark, data_dir)
 
 
 def status_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status messages that are not accepted, with the first reason that applies."""
     return records.status_rejects(status_lines(spark, data_dir))
 
 
 def late_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that reached the broker more than an hour after they happened, with the lateness."""
     events = status_events(spark, data_dir, columns=["ts", "arrived", "state"])
     return reports.late_events(events, LATENESS_LIMIT_S)
 
 
 def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 earliest events, ranked by time and offset."""
     return tables.first_rows(status_events(spark, data_dir), PREVIEW_ROWS, ["ts", "msg_offset"])
 
 
 def country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per second and country."""
     return reports.per_second_counts(_events_for(spark, data_dir, "country"), "country")
 
 
 def state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per second and state."""
     return reports.per_second_counts(_events_for(spark, data_dir, "state"), "state")
 
 
 def city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per second, city and status."""
     return reports.per_second_counts(_events_for(spark, data_dir, "city"), "city")
 
 
 def stats_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-second country statistics with their time text split into date and hour."""
     return reports.add_date_hour(country_stats(spark, data_dir))
 
 
 def recent_hours_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     # Filtering the events before counting gives exactly the statistics rows
     # of the window, and keeps the other seconds out of the shuffle.
+    """Per-second state statistics within the recent hours of the as-of day."""
     events = _events_for(spark, data_dir, "state")
     window = events.where(reports.in_recent_hours(events["ts"], RECENT_HOURS, AS_OF))
     return reports.per_second_counts(window, "state")
 
 
 def country_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per country over the recent hours of the as-of day."""
     return reports.recent_totals(_events_for(spark, data_dir, "country"), "country", RECENT_HOURS,
                                  AS_OF)
 
 
 def state_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per state over the recent hours of the as-of day."""
     return reports.recent_totals(_events_for(spark, data_dir, "state"), "state", RECENT_HOURS,
                                  AS_OF)
 
 
 def city_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per city and status over the recent hours of the as-of day."""
     return reports.recent_totals(_events_for(spark, data_dir, "city"), "city", RECENT_HOURS,
                                  AS_OF)
 
 
 def country_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour and country on the report day."""
     return reports.hourly_totals(_events_for(spark, data_dir, "country"), "country", REPORT_DAY)
 
 
 def state_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour and state on the report day."""
     return reports.hourly_totals(_events_for(spark, data_dir, "state"), "state", REPORT_DAY)
 
 
 def city_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour, city and status on the report day."""
     return reports.hourly_totals(_events_for(spark, data_dir, "city"), "city", REPORT_DAY)
 
 
 def country_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per ISO week number and country, years merged."""
     return reports.period_totals(_events_for(spark, data_dir, "country"), "country", "week")
 
 
 def state_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per ISO week number and state, years merged."""
     return reports.period_totals(_events_for(spark, data_dir, "state"), "state", "week")
 
 
 def city_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per ISO week number, city and status, years merged."""
     return reports.period_totals(_events_for(spark, data_dir, "city"), "city", "week")
 
 
 def country_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per month number and country, years merged."""
     return reports.period_totals(_events_for(spark, data_dir, "country"), "country", "month")
 
 
 def state_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per month number and state, years merged."""
     return reports.period_totals(_events_for(spark, data_dir, "state"), "state", "month")
 
 
 def city_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per month number, city and status, years merged."""
     return reports.period_totals(_events_for(spark, data_dir, "city"), "city", "month")
 
 
 def state_weekly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per ISO week-year, week and state, years kept apart."""
     return reports.period_totals(_events_for(spark, data_dir, "state"), "state", "week_by_year")
 
 
 def city_failure_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, failures and failure share per city."""
     events = status_events(spark, data_dir, columns=["city", "status"])
     return reports.failure_share(events, "city")
 

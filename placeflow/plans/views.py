@@ -29,6 +29,10 @@ SELECT 'site_cell' AS report, name, n FROM cells
 
 def query_views(spark: SparkSession, data_dir: str, sql: str = RECENT_AND_CELLS_SQL,
                 params: dict | None = None) -> DataFrame:
+    """Run parameterised SQL over the parsed status events and the sites.
+
+    ``valid_hours`` and ``geohash`` are callable from the statement.
+    """
     views = {"status_events": status.status_events(spark, data_dir),
              "sites": addresses.locations(spark, data_dir)}
     args = params or {"hours": status.RECENT_HOURS,
