@@ -170,9 +170,11 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_stream_job_matches_sql(spark, sf001, name, job, sql):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_job_matches_sql(spark, request, folder, name, job, sql):
     from tests.oracle import assert_same
-    assert_same(job(spark, sf001), sf001, sql)
+    data_dir = request.getfixturevalue(folder)
+    assert_same(job(spark, data_dir), data_dir, sql)
 
 
 def test_batch_word_count_restarts_each_trigger(spark, scratch):
