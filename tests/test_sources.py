@@ -80,3 +80,18 @@ def test_sort_by_key_spreads_a_hot_key(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert keys == sorted(keys) and len(keys) == len(rows)
     assert sum(1 for n in per_partition if n > 0) > 1
+
+
+def test_kafka_records_decode(spark):
+    import datetime as dt
+    from placeflow.sources.streams import decode_kafka
+    # A stand-in frame with the Kafka source's schema; the records are made up.
+    raw = spark.createDataFrame(
+        [(b"k", "2025/01/01 00:00:01.000 ,C,S,X,Success".encode(), "status", 0, 7,
+          dt.datetime(2025, 1, 1, 0, 0, 2), 0),
+         (None, None, "status", 1, 3, dt.datetime(2025, 1, 1, 0, 0, 3), 0)],
+        "key binary, value binary, topic string, partition int, offset long, "
+        "timestamp timestamp, timestampType int")
+    got = sorted(map(tuple, decode_kafka(raw).collect()), key=repr)
+    assert [g[0] for g in got] == [3, 7]
+    assert got[1][2].startswith("2025/01/01") and got[0][2] is None
