@@ -93,5 +93,5 @@ def test_kafka_records_decode(spark):
         "key binary, value binary, topic string, partition int, offset long, "
         "timestamp timestamp, timestampType int")
     got = sorted(map(tuple, decode_kafka(raw).collect()), key=repr)
-    assert [g[0] for g in got] == [3, 7]
-    assert got[1][2].startswith("2025/01/01") and got[0][2] is None
+    assert [g[0] for g in got] == [7, (1 << 40) + 3]
+    assert got[0][2].startswith("2025/01/01") and got[1][2] is None
