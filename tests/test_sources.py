@@ -95,3 +95,11 @@ def test_kafka_records_decode(spark):
     got = sorted(map(tuple, decode_kafka(raw).collect()), key=lambda r: r[0])
     assert [g[0] for g in got] == [7, (1 << 40) + 3]
     assert got[0][2].startswith("2025/01/01") and got[1][2] is None
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch, capsys):
+    from placeflow.__main__ import jobs, main
+    assert "pip_area_attributes" in jobs() and "status_lines" not in jobs()
+    out = os.path.join(scratch, "hourly")
+    assert main(["state_hourly", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["hour", "state", "count"]
