@@ -64,12 +64,16 @@ def sort_by_key(pairs: DataFrame, key: str = "key") -> DataFrame:
     return pairs.orderBy(F.col(key).asc_nulls_first(), tie)
 
 
-def first_rows(df: DataFrame, n: int, order_by: list[str], rank: str = "rn") -> DataFrame:
+def first_rows(df: DataFrame, n: int, order_by: list[str] | None = None,
+               rank: str = "rn") -> DataFrame:
     """The first ``n`` rows by ``order_by`` with their rank 1..n.
 
     Planned as a per-partition top-n and one merge of n rows per partition;
-    only those n rows reach the single ranking task.
+    only those n rows reach the single ranking task.  Without ``order_by``
+    any ``n`` rows are returned, unranked, as a quick look at a table.
     """
+    if not order_by:
+        return df.limit(n)
     top = df.orderBy(*order_by).limit(n)
     ranked = top.withColumn(rank, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
     return ranked.select(rank, *[c for c in df.columns])
