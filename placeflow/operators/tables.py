@@ -41,16 +41,29 @@ def mean_value(df: DataFrame, col: str) -> DataFrame:
 
 
 def concat_by_key(pairs: DataFrame, key: str, value: str, order_by: str,
-                  out: str = "values") -> DataFrame:
+                  out: str = "values", partitions: int | None = None) -> DataFrame:
     """Concatenate each key's non-null values in ``order_by`` order, no separator.
 
-    Values travel as (order, value) structs through one aggregation; the sort
-    happens per key inside the aggregate.
+    Two levels, so no task ever gathers all values of a key: the pairs are
+    range-partitioned by (key, order), which spreads a key holding a large
+    share of the rows over several partitions; each partition joins its slice
+    of every key, and the slices are then joined in order.  Only the finished
+    text of a key, whatever its size, is assembled in one place.
     """
-    item = F.struct(F.col(order_by).alias("o"), F.col(value).cast("string").alias("v"))
-    ordered = F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), item)))
-    return (pairs.groupBy(key)
-            .agg(F.array_join(F.transform(ordered, lambda s: s["v"]), "").alias(out)))
+    n = partitions or pairs.sparkSession.sparkContext.defaultParallelism
+    rows = (pairs.select(F.col(key), F.col(order_by).alias("_o"),
+                         F.col(value).cast("string").alias("_v"))
+            .repartitionByRange(n, key, "_o")
+            .withColumn("_slice", F.spark_partition_id()))
+    item = F.struct(F.col("_o"), F.col("_v"))
+    slices = (rows.groupBy(key, "_slice")
+              .agg(F.min("_o").alias("_first"),
+                   F.sort_array(F.collect_list(F.when(F.col("_v").isNotNull(), item))).alias("_items"))
+              .select(key, "_first",
+                      F.array_join(F.transform("_items", lambda s: s["_v"]), "").alias("_text")))
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("_first"), F.col("_text"))))
+    return (slices.groupBy(key)
+            .agg(F.array_join(F.transform(ordered, lambda s: s["_text"]), "").alias(out)))
 
 
 def sort_by_key(pairs: DataFrame, key: str = "key") -> DataFrame:

@@ -38,3 +38,10 @@ def test_mean_of_nothing(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     row = tables.mean_value(df, "x").first()
     assert (row.total, row.n, row.mean) == (None, 0, None)
+
+
+def test_concat_by_key_with_a_hot_key_over_many_slices(spark):
+    rows = [(1, i, "ab"[i % 2]) for i in range(2000)] + [(2, 5, "z"), (3, 1, None)]
+    pairs = spark.createDataFrame(rows, "k long, o long, v string").repartition(3)
+    got = {r.k: r.values for r in tables.concat_by_key(pairs, "k", "v", "o", partitions=8).collect()}
+    assert got == {1: "ab" * 1000, 2: "z", 3: ""}
