@@ -70,11 +70,12 @@ def level_counts(events: DataFrame) -> DataFrame:
 
 def start_status_stats(lines: DataFrame, store: KeyedStore, checkpoint: str,
                        trigger: dict | None = None, lateness: str = DEFAULT_LATENESS,
-                       state_partitions: int | None = None) -> StreamingQuery:
+                       state_partitions: int | None = None,
+                       idle_batches: bool = True) -> StreamingQuery:
     """Upsert running per-second totals of every level into ``store``."""
     counts = level_counts(stream_events(lines, lateness))
     return for_each_batch(counts, store.upsert, checkpoint, trigger, mode="update",
-                          state_partitions=state_partitions)
+                          state_partitions=state_partitions, idle_batches=idle_batches)
 
 
 def window_counts(events: DataFrame, dims: Sequence[str], size: str,
@@ -89,8 +90,9 @@ def window_counts(events: DataFrame, dims: Sequence[str], size: str,
 def start_window_counts(lines: DataFrame, store: KeyedStore, checkpoint: str,
                         size: str, slide: str | None = None, dims: Sequence[str] = ("state",),
                         trigger: dict | None = None, lateness: str = DEFAULT_LATENESS,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        state_partitions: int | None = None,
+                        idle_batches: bool = True) -> StreamingQuery:
     """Upsert running window counts per place into ``store``."""
     counts = window_counts(stream_events(lines, lateness), list(dims), size, slide)
     return for_each_batch(counts, store.upsert, checkpoint, trigger, mode="update",
-                          state_partitions=state_partitions)
+                          state_partitions=state_partitions, idle_batches=idle_batches)
