@@ -125,10 +125,8 @@ def enrich_addresses(addresses: DataFrame, gazetteer_df: DataFrame | dict, sites
     nearest = (nearest_in_cell_for(hashed, site_cells)
                .withColumnRenamed("id", "site_id"))
     with_site = hashed.join(nearest, ["geohash", "Latitude", "Longitude"])
-    demo = demographics.select(F.col("location_key").alias("site_id"), "area_key", "population",
-                               "households", "median_income", "median_age")
     internal = [("site_id" if c == "id" else c) for c in ENRICHED_COLUMNS]
-    return with_site.join(demo, "site_id").select(*internal)
+    return enrich.attach_demographics(with_site, demographics, "site_id").select(*internal)
 
 
 def with_public_names(enriched: DataFrame) -> DataFrame:
@@ -145,10 +143,8 @@ def enriched_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_area_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched addresses with the financial assets of their site's area."""
-    assets = broadcast_if_small(
-        read_table(spark, data_dir, "area_assets").withColumnRenamed("code", "area_key"),
-        AREA_ASSETS_MAX_ROWS)
-    joined = (enriched_addresses(spark, data_dir).join(assets, "area_key")
+    assets = broadcast_if_small(read_table(spark, data_dir, "area_assets"), AREA_ASSETS_MAX_ROWS)
+    joined = (enrich.attach_area_assets(enriched_addresses(spark, data_dir), assets)
               .select("file_name", "line_no", "ID", "site_id", "area_key", "area_name",
                       "total_assets", "deposits", "loans"))
     return with_public_names(joined)
