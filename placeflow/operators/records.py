@@ -18,7 +18,7 @@ combined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions.text import (empty_as_null, fields, strict_decimal,
@@ -101,14 +101,17 @@ def status_rejects(lines: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- order messages
 
-def classify_order_messages(messages: DataFrame) -> DataFrame:
+def classify_order_messages(messages: DataFrame, ts: Column | None = None) -> DataFrame:
     """Order messages split into fields, with ``n_fields`` and ``reason``.
 
     Trailing pipes are removed before splitting, so extra trailing pipes are
-    accepted while an empty last field shortens the message.
+    accepted while an empty last field shortens the message.  ``dateTime`` is
+    the broker arrival time, or ``ts`` (for example ``current_timestamp()``)
+    for sources that carry none.
     """
     stripped = F.regexp_replace(F.col("value"), r"\|+\z", "")
-    split = messages.select("msg_offset", _as_timestamp("arrived").alias("dateTime"), "value",
+    stamp = ts if ts is not None else _as_timestamp("arrived")
+    split = messages.select("msg_offset", stamp.alias("dateTime"), "value",
                             fields(stripped, "|").alias("_f"))
     n_fields = F.when(F.col("value").isNotNull(), F.size("_f"))
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -119,15 +122,18 @@ def classify_order_messages(messages: DataFrame) -> DataFrame:
         n_fields.cast("int").alias("n_fields"), reason.alias("reason"), *named)
 
 
-def parse_orders(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def parse_orders(messages: DataFrame, columns: list[str] | None = None,
+                 ts: Column | None = None) -> DataFrame:
     """Well-formed 14-field orders, one per distinct ``msg_offset``.
 
-    ``dateTime`` is the broker arrival time; fields are kept exactly as sent.
-    ``columns`` narrows the output to msg_offset and the named columns.
+    ``dateTime`` is the broker arrival time (or ``ts``); fields are kept
+    exactly as sent.  ``columns`` narrows the output to msg_offset and the
+    named columns.
     """
     cols = ["dateTime", *ORDER_FIELDS] if columns is None else [
         c for c in columns if c != "msg_offset"]
-    return select_by_reason(classify_order_messages(messages), ["msg_offset", *cols]).distinct()
+    return select_by_reason(classify_order_messages(messages, ts),
+                            ["msg_offset", *cols]).distinct()
 
 
 def order_rejects(messages: DataFrame) -> DataFrame:
