@@ -222,3 +222,42 @@ def test_order_ingest_calls_the_service_per_batch(spark, sf001, scratch):
     assert got.count() == od.order_parse(spark, sf001).count() == ticks.read(spark).count()
     assert got.where(F.col("response").isNull() & F.col("error").isNull()).count() == 0
     assert messages.count() > 0
+
+
+def test_address_files_enriched_once_across_restarts(spark, sf001, scratch):
+    from placeflow.sources.streams import stream_text_files
+    lines = ad.address_lines(spark, sf001).dropDuplicates(["file_name", "line_no"])
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().limit(3).collect())
+    rows = lines.where(F.col("file_name").isin(names)).orderBy("file_name", "line_no").collect()
+    folder = os.path.join(scratch, "incoming")
+    os.makedirs(folder)
+
+    def drop(name):
+        with open(os.path.join(folder, os.path.basename(name)), "w", encoding="utf-8") as fh:
+            fh.write("".join(r.line + "\n" for r in rows if r.file_name == name))
+
+    lookups = feeds.prepared_lookups(ad.gazetteer(spark, sf001), ad.ADDRESS_COUNTRY,
+                                     ad.locations(spark, sf001))
+    demographics = ad.read_table(spark, sf001, "demographics")
+
+    def enrich_batch(parsed):
+        return ad.enrich_addresses(parsed, lookups, lookups["sites"], demographics)
+
+    out = feeds.BatchTable(os.path.join(scratch, "enriched"))
+    rejects = feeds.BatchTable(os.path.join(scratch, "rejects"))
+    ckpt = os.path.join(scratch, "ckpt")
+    for name in names[:2]:
+        drop(name)
+    run_until_idle(feeds.start_address_enrichment(stream_text_files(spark, folder, 1), enrich_batch,
+                                                  out, ckpt, rejects, ONCE))
+    drop(names[2])
+    run_until_idle(feeds.start_address_enrichment(stream_text_files(spark, folder, 1), enrich_batch,
+                                                  out, ckpt, rejects, ONCE))
+    local = lines.where(F.col("file_name").isin(names)).withColumn(
+        "file_name", F.element_at(F.split("file_name", "/"), -1))
+    want = ad.enrich_addresses(records.parse_addresses(local), lookups, lookups["sites"], demographics)
+    got = out.read(spark)
+    assert got.count() > 0 and got.select("file_name").distinct().count() > 1
+    assert _bag(got) == _bag(want)
+    n_rejects = records.address_rejects(local).count()
+    assert (spark.read.parquet(rejects.path).count() if n_rejects else 0) == n_rejects
