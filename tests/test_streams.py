@@ -261,3 +261,19 @@ def test_address_files_enriched_once_across_restarts(spark, sf001, scratch):
     assert _bag(got) == _bag(want)
     n_rejects = records.address_rejects(local).count()
     assert (spark.read.parquet(rejects.path).count() if n_rejects else 0) == n_rejects
+
+
+def test_snapshot_refresh_replaces_view_and_releases_cache(spark):
+    counter = {"n": 0}
+
+    def build():
+        counter["n"] += 1
+        return spark.range(counter["n"] * 10).withColumnRenamed("id", "x")
+
+    view = feeds.SnapshotView(build, "snapshot_check")
+    view.refresh()
+    first = view.current
+    view.refresh(None, 1)
+    assert not first.is_cached and view.current.is_cached
+    assert spark.table("global_temp.snapshot_check").count() == 20
+    view.current.unpersist()
