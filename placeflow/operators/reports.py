@@ -113,7 +113,8 @@ def period_totals(events: DataFrame, dims: str | Sequence[str], period: str,
     """Events per period of year and place.
 
     ``period`` is ``week`` (ISO week number, years merged), ``month`` (years
-    merged) or ``week_by_year`` (ISO week-year and week kept apart).
+    merged), ``week_by_year`` (ISO week-year and week kept apart) or
+    ``month_by_year`` (calendar year and month kept apart).
     """
     keys = _dims(dims)
     day = F.to_date(F.col(ts))
@@ -124,6 +125,8 @@ def period_totals(events: DataFrame, dims: str | Sequence[str], period: str,
     elif period == "week_by_year":
         periods = [iso_week_year(day).cast("int").alias("week_year"),
                    F.weekofyear(day).cast("int").alias("week")]
+    elif period == "month_by_year":
+        periods = [F.year(day).cast("int").alias("year"), F.month(day).cast("int").alias("month")]
     else:
         raise ValueError(f"unknown period {period!r}")
     return events.groupBy(*periods, *keys).agg(F.count(F.lit(1)).alias("count"))

@@ -47,3 +47,15 @@ def test_weekly_and_monthly_totals_equal_event_count(spark, sf001):
     n = st.status_parse(spark, sf001).count()
     for job in (st.country_weekly, st.state_monthly, st.city_weekly):
         assert job(spark, sf001).groupBy().sum("count").first()[0] == n
+
+
+def test_month_by_year_keeps_years_apart(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from placeflow.operators import reports
+    events = st.status_parse(spark, sf001)
+    by_year = reports.period_totals(events, "state", "month_by_year")
+    merged = st.state_monthly(spark, sf001)
+    folded = by_year.groupBy("month", "state").agg(F.sum("count").alias("count"))
+    assert sorted(map(tuple, folded.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
+    assert by_year.select("year").distinct().count() == 2
