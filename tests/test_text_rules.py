@@ -58,3 +58,70 @@ def test_delay_rule(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     for row in df.select("t", delay_ms("t").alias("d")).collect():
         assert row.d == delay(row.t), repr(row.t)
+
+
+def status_reason(line):
+    import datetime as dt
+    if line is None:
+        return "null_line"
+    parts = line.split(",")
+    if len(parts) != 5:
+        return "field_count"
+    t = parts[0].strip(" \t")
+    if not re.fullmatch(r"[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}", t):
+        return "bad_time"
+    try:
+        dt.datetime.strptime(t, "%Y/%m/%d %H:%M:%S.%f")
+    except ValueError:
+        return "bad_time"
+    return None
+
+
+def point_reason(line):
+    parts = line.split("\t")
+    if len(parts) < 2:
+        return "unparsable"
+    values = []
+    for p in parts[:2]:
+        p = p.strip(" ")
+        if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", p):
+            return "unparsable"
+        v = float(p)
+        if v != v or v in (float("inf"), float("-inf")):
+            return "unparsable"
+        values.append(v)
+    lon, lat = values
+    return None if -180 <= lon <= 180 and -90 <= lat <= 90 else "out_of_range"
+
+
+def test_status_line_rules(spark):
+    from pyspark.sql import functions as F
+
+    from placeflow.operators.records import classify_status_lines
+    rng = random.Random(4)
+    times = ["2025/01/01 00:04:38.289", "2025/02/30 00:00:00.000", "2025/1/01 00:00:00.000",
+             "2025/01/01 24:00:00.000", "2025/01/01 00:04:38.28", "2024/02/29 23:59:59.999",
+             "2025-01-01 00:00:00.000", "garbage", ""]
+    pads = ["", " ", "\t", " \t "]
+    lines = [None]
+    for _ in range(400):
+        fields = [rng.choice(pads) + rng.choice(times) + rng.choice(pads)]
+        fields += [rng.choice(["A", " b ", "", "Ñy\t"]) for _ in range(rng.choice([3, 4, 4, 4, 5]))]
+        lines.append(",".join(fields) + rng.choice(["", "", ","]))
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)],
+                               "msg_offset long, line string").withColumn(
+        "arrived", F.lit("2025-01-01 00:00:00").cast("timestamp_ntz"))
+    for row in classify_status_lines(df).select("line", "reason").collect():
+        assert row.reason == status_reason(row.line), repr(row.line)
+
+
+def test_point_line_rules(spark):
+    from placeflow.operators.records import classify_point_lines
+    rng = random.Random(5)
+    values = ["1.5", "-180", "180.0000001", "90", "-90.5", "1e2", "1e999", ".5", "5.", "+3",
+              "NaN", "Infinity", "abc", "", " 7 ", "0x10", "1.2.3", "-0"]
+    lines = ["\t".join(rng.choice(values) for _ in range(rng.choice([1, 2, 2, 3])))
+             for _ in range(400)]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    for row in classify_point_lines(df).select("line", "reason").collect():
+        assert row.reason == point_reason(row.line), repr(row.line)
