@@ -125,3 +125,52 @@ def test_point_line_rules(spark):
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     for row in classify_point_lines(df).select("line", "reason").collect():
         assert row.reason == point_reason(row.line), repr(row.line)
+
+
+def order_reason(value):
+    if value is None:
+        return "null_value", None
+    n = len(re.sub(r"\|+\Z", "", value).split("|"))
+    return (None if n == 14 else "field_count"), n
+
+
+def address_reason(line):
+    parts = line.split(",")
+    if len(parts) < 7:
+        return "too_few_fields"
+    ident = parts[0].strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+", ident) or not -2**31 <= int(ident) < 2**31:
+        return "bad_id"
+    return None
+
+
+def test_order_message_rules(spark):
+    from pyspark.sql import functions as F
+
+    from placeflow.operators.records import classify_order_messages
+    rng = random.Random(6)
+    values = [None, ""]
+    for _ in range(400):
+        n = rng.choice([12, 13, 14, 14, 14, 15])
+        fields = [rng.choice(["x", "", " y ", "é"]) for _ in range(n)]
+        values.append("|".join(fields) + rng.choice(["", "", "|", "|||"]))
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)],
+                               "msg_offset long, value string").withColumn(
+        "arrived", F.lit("2025-01-01 00:00:00").cast("timestamp_ntz"))
+    for row in classify_order_messages(df).select("value", "reason", "n_fields").collect():
+        assert (row.reason, row.n_fields) == order_reason(row.value), repr(row.value)
+
+
+def test_address_line_rules(spark):
+    from placeflow.operators.records import classify_address_lines
+    rng = random.Random(7)
+    ids = ["1", " 2 ", "+3", "-4", "007", "2147483647", "2147483648", "-2147483648", "ID", "",
+           "1.0", "\t5", "1e3"]
+    lines = [""]
+    for _ in range(400):
+        rest = [rng.choice(["a", "", "01234", "12345-6789"]) for _ in range(rng.choice([4, 5, 6, 6, 7]))]
+        lines.append(",".join([rng.choice(ids), *rest]))
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no int, line string")
+    for row in classify_address_lines(df).select("line", "reason").collect():
+        assert row.reason == address_reason(row.line), repr(row.line)
