@@ -174,3 +174,114 @@ def test_address_line_rules(spark):
                                "file_name string, line_no int, line string")
     for row in classify_address_lines(df).select("line", "reason").collect():
         assert row.reason == address_reason(row.line), repr(row.line)
+
+
+NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def read_wkt(text):
+    """Nested rings of a 2-D (multi)polygon as floats, or None."""
+    if text is None:
+        return None
+    t = " ".join(text.split())
+    m = re.fullmatch(r"(?i)(MULTIPOLYGON|POLYGON) ?(\(.*\))", t)
+    if not m:
+        return None
+    kind, body = m.group(1).upper(), re.sub(r" ?([(),]) ?", r"\1", m.group(2))
+    pos = 0
+
+    def expect(ch):
+        nonlocal pos
+        if pos >= len(body) or body[pos] != ch:
+            raise ValueError
+        pos += 1
+
+    def vertex():
+        nonlocal pos
+        m2 = re.match(r"([^ (),]+) ([^ (),]+)(?=[,)])", body[pos:])
+        if not m2:
+            raise ValueError
+        pos += m2.end()
+        out = []
+        for tok in m2.groups():
+            if not re.fullmatch(NUMBER, tok) or float(tok) in (float("inf"), float("-inf")):
+                raise ValueError
+            out.append(float(tok))
+        return out
+
+    def seq(item):
+        expect("(")
+        items = [item()]
+        while pos < len(body) and body[pos] == ",":
+            expect(",")
+            items.append(item())
+        expect(")")
+        return items
+
+    try:
+        parts = seq(lambda: seq(lambda: seq(vertex))) if kind == "MULTIPOLYGON" else [
+            seq(lambda: seq(vertex))]
+        if pos != len(body):
+            return None
+    except ValueError:
+        return None
+    return parts
+
+
+def polygon_summary(text):
+    import math
+    parts = read_wkt(text)
+    if parts is None:
+        return "bad_wkt", None
+    snap = [[[[math.floor(c * 1e6 + 0.5) / 1e6 for c in v] for v in r] for r in p] for p in parts]
+    if any(len(r) < 4 or r[0] != r[-1] for p in snap for r in p):
+        return "bad_wkt", None
+    xs = [v[0] for p in snap for r in p for v in r]
+    ys = [v[1] for p in snap for r in p for v in r]
+    box = (min(xs), min(ys), max(xs), max(ys))
+    if box[2] < -180 or box[0] > 180 or box[3] < -90 or box[1] > 90:
+        return "outside_world", None
+    return None, (*box, len(snap), sum(len(p) for p in snap), len(xs))
+
+
+def test_polygon_wkt_rules(spark):
+    from placeflow.operators.spatial import classify_polygons
+    rng = random.Random(8)
+
+    def ring(closed=True, dims=2):
+        x, y = rng.uniform(-200, 200), rng.uniform(-95, 95)
+        pts = [(x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1)][: rng.choice([2, 3, 4, 4])]
+        coords = [" ".join(f"{c:.{rng.choice([0, 3, 7])}f}" for c in p) + (" 1" if dims == 3 else "")
+                  for p in pts]
+        if closed:
+            coords.append(coords[0])
+        return "(" + rng.choice([",", ", ", " , "]).join(coords) + ")"
+
+    def polygon():
+        rings = [ring(closed=rng.random() > 0.1, dims=3 if rng.random() < 0.05 else 2)
+                 for _ in range(rng.choice([1, 1, 2]))]
+        return "(" + ",".join(rings) + ")"
+
+    texts = [None, "POLYGON EMPTY", "LINESTRING(0 0,1 1)", "junk", "POLYGON((0 0,NaN 0,1 1,0 0))"]
+    for _ in range(300):
+        if rng.random() < 0.5:
+            text = rng.choice(["POLYGON", "polygon", "Polygon "]) + polygon()
+        else:
+            text = rng.choice(["MULTIPOLYGON", "multipolygon "]) + "(" + ",".join(
+                polygon() for _ in range(rng.choice([1, 2]))) + ")"
+        texts.append(text.replace("(", rng.choice(["(", " ( "]), 1))
+    attrs = (1, 1, "a", "b", "c", 1.0, 2.0, 3.0, 4.0, 5)
+    schema = ("area_id string, wkt string, population long, households long, segment_a string, "
+              "segment_b string, segment_c string, income_p25 double, income_p50 double, "
+              "income_p75 double, income_p90 double, income_decile int")
+    df = spark.createDataFrame([(str(i), t, *attrs) for i, t in enumerate(texts)], schema)
+    rows = classify_polygons(df).select("wkt", "reason", "xmin", "ymin", "xmax", "ymax", "parts",
+                                        "rings", "vertices").collect()
+    seen = {r.reason for r in rows}
+    assert {None, "bad_wkt", "outside_world"} <= seen
+    for row in rows:
+        reason, summary = polygon_summary(row.wkt)
+        assert row.reason == reason, repr(row.wkt)
+        if reason is None:
+            got = (row.xmin, row.ymin, row.xmax, row.ymax, row.parts, row.rings, row.vertices)
+            assert got == summary, repr(row.wkt)
