@@ -277,3 +277,21 @@ def test_snapshot_refresh_replaces_view_and_releases_cache(spark):
     assert not first.is_cached and view.current.is_cached
     assert spark.table("global_temp.snapshot_check").count() == 20
     view.current.unpersist()
+
+
+def test_stream_jobs_on_an_empty_feed(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    folder = os.path.join(scratch, "empty")
+    os.makedirs(folder)
+    status = pa.table({"msg_offset": pa.array([], pa.int64()),
+                       "arrived": pa.array([], pa.timestamp("us")), "line": pa.array([], pa.string())})
+    pq.write_table(status, os.path.join(folder, "status_lines.parquet"))
+    orders = status.rename_columns(["msg_offset", "arrived", "value"])
+    pq.write_table(orders, os.path.join(folder, "order_messages.parquet"))
+    for job, cols in ((sm.tumbling_counts_stream, ["window_start", "window_end", "state", "count"]),
+                      (sm.status_stats_upsert, ["level", "date", "country", "state", "city",
+                                                "status", "count"]),
+                      (sm.order_ingest_stream, ["tdate", "state", "count"])):
+        out = job(spark, folder)
+        assert out.columns == cols and out.count() == 0
