@@ -108,7 +108,8 @@ def mix_sources(docs: DataFrame, seed: int = 17, **shares: object) -> DataFrame:
     def time(reading: Column) -> Column:
         share = (F.col("start") + reading * F.col("source_size")) / F.col("target")
         return F.when(drift == 0, share).otherwise(
-            (drift - 1 + F.sqrt((1 - drift) * (1 - drift) + 4 * drift * share)) / (2 * drift))
+            F.abs(drift - 1 + F.sqrt((1 - drift) * (1 - drift) + 4 * drift * share))
+            / F.abs(2 * drift))
 
     readings = F.when(F.col("taken") > 0, F.transform(
         F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1), time))
