@@ -5,8 +5,8 @@ segment advance together, one id each per step, so a step is a handful of array
 operations however many blocks there are.
 
 Three models share the probability of the next id.  The order-2 and order-1 models
-each name one id, the last that followed the two or one ids before it; a share that
-adapts to how often such guesses came true goes to it.  The order-0 model spreads the
+each name one id, the last that followed the two or one ids before it; it gets a share
+that grows with how often in a row this context was right.  The order-0 model spreads the
 rest over all ids by counts of id sizes in bits, evenly within a size.
 """
 
@@ -31,52 +31,52 @@ _TOP, _SMALL = np.uint64(1 << 48), np.uint64((1 << 48) - 1)
 _16, _48 = np.uint64(16), np.uint64(48)
 
 
+# Share of a named id, of 2**34, by how often in a row its context was right.
+_SHARES = (np.array([0.03, 0.3, 0.5, 0.65, 0.75, 0.82, 0.88, 0.92]) * (1 << (_BITS - 1))).astype(np.int64)
+
+
 class _Models:
     """Predictions of the next id of every block, and their update with the true one."""
 
     def __init__(self, blocks: int):
-        self.lane = np.arange(blocks)
-        self.guess = np.zeros((2, blocks * _SLOTS), dtype=np.uint16)
-        self.trust = np.zeros((2, blocks * _SLOTS), dtype=np.uint8)   # hits in a row, up to 3
-        self.share = np.full((2, 4, blocks), 1 << 12, dtype=np.int64)  # of 2**16, by trust
-        self.below = np.tile(np.arange(_SIZES + 1, dtype=np.int16) * 8, (blocks, 1))   # order-0 counts, summed up
-        self.last = np.zeros((2, blocks), dtype=np.int64)
+        self.lane = np.arange(blocks) * _SLOTS
+        # By context: the id that followed last, and above its 16 bits the hits in a row.
+        self.two = np.zeros(blocks * _SLOTS, dtype=np.int32)
+        self.one = np.zeros(blocks * _SLOTS, dtype=np.int32)
+        self.below = np.tile(_COLUMNS.astype(np.int16) * 8, (blocks, 1))  # order-0 counts, summed up
+        self.row = np.arange(blocks) * (_SIZES + 1)
+        self.last = np.zeros(blocks, dtype=np.int64)
+        self.before = self.last
 
     def predict(self):
         """Guessed ids, the ends of their intervals, and what is left for order 0."""
-        before, last = self.last
-        context = np.stack([(last * 40503 + before * 30011 + 7) >> 3, last]) & (_SLOTS - 1)
-        self.at = self.lane * _SLOTS + context
-        self.named = np.stack([self.guess[k][self.at[k]] for k in (0, 1)]).astype(np.int64)
-        self.level = np.stack([self.trust[k][self.at[k]] for k in (0, 1)]).astype(np.int64)
-        two = self.share[0, self.level[0], self.lane]
-        one = self.share[1, self.level[1], self.lane]
-        # Where both name one id, the order-2 interval takes both shares.
-        agree = self.named[0] == self.named[1]
-        first = np.where(agree, np.maximum(two, one), two) << (_BITS - 17)
-        second = first + (np.where(agree, 8, one) << (_BITS - 17))
-        return self.named, first, second, (1 << _BITS) - second
+        self.at_one = self.lane + (self.last & (_SLOTS - 1))
+        self.at_two = self.lane + ((self.last * 40503 + self.before * 30011 >> 3) & (_SLOTS - 1))
+        self.known_two, self.known_one = self.two.take(self.at_two), self.one.take(self.at_one)
+        named_two, named_one = self.known_two & 0xFFFF, self.known_one & 0xFFFF
+        first = _SHARES.take(self.known_two >> 16)
+        # Where both name one id, the order-1 share goes unused but for a trace.
+        second = first + np.where(named_two == named_one, 1 << 16, _SHARES.take(self.known_one >> 16))
+        return (named_two, named_one), first, second, (1 << _BITS) - second
 
     def update(self, ids: np.ndarray, sizes: np.ndarray) -> None:
-        for k in (0, 1):
-            hit = self.named[k] == ids
-            share = self.share[k, self.level[k], self.lane]
-            self.share[k, self.level[k], self.lane] = np.clip(
-                share + (((hit << 16) - share) >> 4), 64, 65000)
-            self.trust[k][self.at[k]] = np.where(hit, np.minimum(self.level[k] + 1, 3), 0)
-            self.guess[k][self.at[k]] = ids
+        for table, at, known in ((self.two, self.at_two, self.known_two),
+                                 (self.one, self.at_one, self.known_one)):
+            hits = np.minimum((known >> 16) + 1, 7) * ((known & 0xFFFF) == ids)
+            table[at] = (hits << 16) | ids
         self.below += (_COLUMNS > sizes.astype(np.int8)[:, None]) * np.int16(8)
-        full = self.below[:, -1] > 4096
-        if full.any():
+        full = np.flatnonzero(self.below[:, -1] > 4096)
+        if len(full):
             counts = np.diff(self.below[full], axis=1)
             self.below[full, 1:] = np.cumsum(counts - (counts >> 1), axis=1)
-        self.last[0], self.last[1] = self.last[1], ids
+        self.before, self.last = self.last, ids
 
     def order0(self, sizes: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start within the rest, and width of one id, for ids of the given sizes."""
         total = self.below[:, -1]
-        low = rest * self.below[self.lane, sizes] // total
-        high = rest * self.below[self.lane, sizes + 1] // total
+        unit = rest // total
+        low = unit * self.below.take(self.row + sizes)
+        high = unit * self.below.take(self.row + sizes + 1)
         return low, (high - low) >> np.maximum(sizes - 1, 0)
 
 
@@ -160,7 +160,7 @@ def decode_blocks(data: bytes) -> np.ndarray:
         value = np.minimum((code - low) // unit, np.uint64((1 << _BITS) - 1)).astype(np.int64)
         inside = value - second
         # Counts up to this one start at or before the value.
-        reach = ((np.maximum(inside, 0) + 1) * models.below[:, -1] - 1) // rest
+        reach = np.minimum(np.maximum(inside, 0) // (rest // models.below[:, -1]), 8192)
         sizes = np.minimum((models.below <= reach.astype(np.int16)[:, None]).sum(axis=1) - 1, _SIZES - 1)
         start, width = models.order0(sizes, rest)
         offset = np.clip((inside - start) // width, 0, np.maximum(_LOWEST[sizes], 1) - 1)
