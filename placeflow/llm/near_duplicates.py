@@ -92,6 +92,26 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep)).select(["a", "b"])
 
 
+def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (``a`` < ``b``) of bucket members with two centres of their bucket.
+
+    ``members`` has ``band``, ``id`` and ``component``; connected members are not paired again.  The
+    centres come first in two orders of all ids, by value or drawn for the turn, so that a
+    group's buckets mostly agree on them and pairs repeat instead of adding up.
+    """
+    orders = [F.xxhash64("id", F.lit(2 * turn)),
+              F.col("id") if turn == 0 else F.xxhash64("id", F.lit(2 * turn + 1))]
+    centres = members.groupBy("band").agg(*(
+        F.min_by(column, order).alias(f"{column}_{k}")
+        for k, order in enumerate(orders) for column in ("id", "component")))
+    ends = F.array(*(F.struct(F.col(f"id_{k}").alias("centre"), F.col(f"component_{k}").alias("of"))
+                     for k in (0, 1)))
+    return (members.join(centres, "band").select("id", "component", F.inline(ends))
+            .where("component <> of")
+            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
+            .distinct())
+
+
 def near_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.75 or more.
 
@@ -107,7 +127,7 @@ def near_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (smallest reachable id, itself
     included) and ``kept`` (the document is that one).  One row per input row; repeated
     rows of an id are one document.  A null or empty text has an empty set and links
-    with nothing; a null id links with nothing and has a null component.
+    with nothing.  A null id takes the component of its text, and ``kept`` is null.
     """
     signed = materialize(docs.select("doc_id", "text").mapInArrow(
         _signatures, "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, "
@@ -129,21 +149,9 @@ def near_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
         docs.select("doc_id", "text").join(mates, F.col("doc_id") == F.col("id"), "left_semi")
         .mapInArrow(_elements, "id bigint, elements binary").dropDuplicates(["id"]), "elements")
 
-    links, joined = None, None
+    joined = mates.select(F.col("id").alias("node"), F.col("id").alias("component"))
     for turn in range(rounds):
-        centre = [F.min_by("id", F.xxhash64("id", "band", F.lit(turn))).alias("drawn")]
-        centre.append((F.min("id") if turn == 0 else
-                       F.min_by("id", F.xxhash64("id", F.lit(turn)))).alias("common"))
-        pairs = (bands.join(bands.groupBy("band").agg(*centre), "band")
-                 .select("id", F.explode(F.array("drawn", "common")).alias("centre"))
-                 .where("id <> centre")
-                 .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-                 .distinct())
-        if joined is not None:
-            for end in ("a", "b"):
-                pairs = pairs.join(joined.select(F.col("node").alias(end),
-                                                 F.col("component").alias(f"of_{end}")), end, "left")
-            pairs = pairs.where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b")
+        pairs = _star_pairs(bands.join(joined, F.col("id") == F.col("node")), turn)
         for end in ("a", "b"):
             pairs = pairs.join(sketch.select(
                 F.col("id").alias(end), F.col("n_shingles").alias(f"size_{end}"),
@@ -155,12 +163,18 @@ def near_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
         for end in ("a", "b"):
             pairs = pairs.join(elements.select(F.col("id").alias(end),
                                                F.col("elements").alias(f"elements_{end}")), end)
-        found = materialize(pairs.select("a", "b", "elements_a", "elements_b")
+        links = materialize(pairs.select("a", "b", "elements_a", "elements_b")
                             .mapInArrow(_confirmed, "a bigint, b bigint"), "confirmed")
-        if links is not None and found.isEmpty():
+        if links.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        joined = materialize(components(links), "components")
+        # The new links join whole components, so only those enter the next graph.
+        for end in ("a", "b"):
+            links = (links.join(joined, F.col(end) == F.col("node"))
+                     .drop(end, "node").withColumnRenamed("component", end))
+        merged = components(links).withColumnRenamed("component", "smallest")
+        joined = materialize(
+            joined.join(merged.withColumnRenamed("node", "component"), "component", "left")
+            .select("node", F.coalesce("smallest", "component").alias("component")), "components")
 
     # Class by class, then back to the documents.
     of_class = classes.join(joined, F.col("first") == F.col("node"), "left").select(
