@@ -33,13 +33,25 @@ def _woven_table() -> str:
 
 
 _WOVEN = _woven_table()
-_BELOW_ONE = 1.0 - 2.0 ** -53
+# Halvings of each coordinate's range for 12 characters.
+_HALVINGS = 30
 
 
-def _bits(unit: Column, first: int, count: int) -> Column:
-    """Bits ``first`` .. ``first + count - 1`` (first halving = bit 0) of a value in [0, 1]."""
-    scaled = F.floor(unit * F.lit(float(1 << (first + count))))
-    return F.pmod(scaled, F.lit(1 << count))
+def _cell(value: Column, half: float) -> Column:
+    """Number of the finest cell of a coordinate in [-half, half].
+
+    The division may round a value up to the next cell's edge.  Edges themselves are
+    exact doubles, so comparing with the edge corrects that.
+    """
+    size = 2 * half / (1 << _HALVINGS)
+    guess = F.floor((value + F.lit(half)) / F.lit(size))
+    over = F.when(value < guess * F.lit(size) - F.lit(half), 1).otherwise(0)
+    return F.least(F.greatest(guess - over, F.lit(0)), F.lit((1 << _HALVINGS) - 1)).cast("long")
+
+
+def _bits(cell: Column, first: int, count: int) -> Column:
+    """Bits ``first`` .. ``first + count - 1`` of a cell number (first halving = bit 0)."""
+    return F.shiftright(cell, _HALVINGS - first - count).bitwiseAND(F.lit((1 << count) - 1))
 
 
 def geohash(lat: Column | str, lon: Column | str, length: int = 11) -> Column:
@@ -53,14 +65,13 @@ def geohash(lat: Column | str, lon: Column | str, length: int = 11) -> Column:
     if not 1 <= length <= 12:
         raise ValueError("geohash length must be 1 to 12")
     lat_c, lon_c = col_of(lat), col_of(lon)
-    u_lon = F.least(F.greatest((lon_c + F.lit(180.0)) / F.lit(360.0), F.lit(0.0)), F.lit(_BELOW_ONE))
-    u_lat = F.least(F.greatest((lat_c + F.lit(90.0)) / F.lit(180.0), F.lit(0.0)), F.lit(_BELOW_ONE))
+    x, y = _cell(lon_c, 180.0), _cell(lat_c, 90.0)
     chars = []
     for i in range(length):
         if i % 2 == 0:
-            three, two = _bits(u_lon, 5 * i // 2, 3), _bits(u_lat, 5 * i // 2, 2)
+            three, two = _bits(x, 5 * i // 2, 3), _bits(y, 5 * i // 2, 2)
         else:
-            three, two = _bits(u_lat, (5 * i - 1) // 2, 3), _bits(u_lon, (5 * i + 1) // 2, 2)
+            three, two = _bits(y, (5 * i - 1) // 2, 3), _bits(x, (5 * i + 1) // 2, 2)
         index = (three * F.lit(4) + two + F.lit(1)).cast("int")
         chars.append(F.substring(F.lit(_WOVEN), index, F.lit(1)))
     return F.when(lat_c.isNotNull() & lon_c.isNotNull(), F.concat(*chars))

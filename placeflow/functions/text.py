@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional point (or a
 # point and digits), optional exponent.  NaN, Infinity and hex are not numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An optionally signed run of ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def col_of(c: Column | str) -> Column:

@@ -63,7 +63,7 @@ def spend_groups(market: DataFrame) -> DataFrame:
     return named.select("ADMINCODE", "NAME", "totalHHH", "MALE", "FEMALE", *groups)
 
 
-def total_spend(market: DataFrame, precision: int = 38, scale: int = 10) -> DataFrame:
+def total_spend(market: DataFrame, precision: int = 30, scale: int = 10) -> DataFrame:
     """ADMINCODE, Name and totalexep, all twenty categories rounded to cents.
 
     The sum runs in decimals, so halves round away from zero as written and
@@ -71,7 +71,8 @@ def total_spend(market: DataFrame, precision: int = 38, scale: int = 10) -> Data
     """
     dec = f"decimal({precision},{scale})"
     terms = [F.col(spend_col(nn)).cast(dec) for nn in range(1, 21)]
-    total = F.round(reduce(add, terms), 2).cast("double")
+    # Each sum goes back to the terms' type, or Spark would give up decimal places.
+    total = F.round(reduce(lambda a, b: (a + b).cast(dec), terms), 2).cast("double")
     return market.select("ADMINCODE", F.col("NAME").alias("Name"), total.alias("totalexep"))
 
 

@@ -22,18 +22,22 @@ MAX_GEOHASH = 12
 
 
 def _geohash_sql() -> str:
-    u_lon = "least(greatest((lon + 180D) / 360D, 0D), 0.9999999999999999D)"
-    u_lat = "least(greatest((lat + 90D) / 180D, 0D), 0.9999999999999999D)"
+    def cell(value: str, half: int) -> str:
+        size = repr(2.0 * half / (1 << 30)) + "D"
+        guess = f"floor(({value} + {half}D) / {size})"
+        return (f"CAST(least(greatest({guess} - CASE WHEN {value} < {guess} * {size} - {half}D "
+                f"THEN 1 ELSE 0 END, 0), {(1 << 30) - 1}) AS BIGINT)")
 
-    def bits(unit: str, first: int, count: int) -> str:
-        return f"pmod(floor({unit} * {float(1 << (first + count))}D), {1 << count})"
+    def bits(number: str, first: int, count: int) -> str:
+        return f"(shiftright({number}, {30 - first - count}) & {(1 << count) - 1})"
 
+    x, y = cell("lon", 180), cell("lat", 90)
     chars = []
     for i in range(MAX_GEOHASH):
         if i % 2 == 0:
-            three, two = bits(u_lon, 5 * i // 2, 3), bits(u_lat, 5 * i // 2, 2)
+            three, two = bits(x, 5 * i // 2, 3), bits(y, 5 * i // 2, 2)
         else:
-            three, two = bits(u_lat, (5 * i - 1) // 2, 3), bits(u_lon, (5 * i + 1) // 2, 2)
+            three, two = bits(y, (5 * i - 1) // 2, 3), bits(x, (5 * i + 1) // 2, 2)
         chars.append(f"substring('{_WOVEN}', CAST({three} * 4 + {two} + 1 AS INT), 1)")
     return ("CASE WHEN lat IS NULL OR lon IS NULL THEN NULL ELSE substring(concat("
             + ", ".join(chars) + "), 1, len) END")

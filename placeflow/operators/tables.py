@@ -66,15 +66,17 @@ def concat_by_key(pairs: DataFrame, key: str, value: str, order_by: str,
             .agg(F.array_join(F.transform(ordered, lambda s: s["_text"]), "").alias(out)))
 
 
-def sort_by_key(pairs: DataFrame, key: str = "key") -> DataFrame:
+def sort_by_key(rows: DataFrame, key: str = "key", tie: str | None = None) -> DataFrame:
     """Global ascending sort by key, duplicates kept.
 
-    The sort is range-partitioned.  Equal keys may come in any order, so a
-    hash of the whole row breaks ties: a key holding a large share of the rows
-    then spreads over several range partitions instead of landing in one.
+    The sort is range-partitioned.  Equal keys may come in any order, so the column
+    ``tie``, best one that is unique, breaks ties and is then dropped: a key holding a
+    large share of the rows spreads over several range partitions.  Without it a hash
+    of the whole row does so, as far as a key's rows differ.
     """
-    tie = F.xxhash64(*[F.col(c) for c in pairs.columns])
-    return pairs.orderBy(F.col(key).asc_nulls_first(), tie)
+    last = F.col(tie) if tie else F.xxhash64(*rows.columns)
+    ordered = rows.orderBy(F.col(key).asc_nulls_first(), last)
+    return ordered.drop(tie) if tie else ordered
 
 
 def first_rows(df: DataFrame, n: int, order_by: list[str] | None = None,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from placeflow.functions.geo import add_geohash
 from placeflow.operators import enrich, records, tables
 from placeflow.operators.joins import broadcast_if_small
+from placeflow.session import case_sensitive, settled
 from placeflow.sources.tables import read_table
 
 # Country code of the address files; the gazetteer covers several countries.
@@ -96,8 +97,8 @@ def nearest_location_in_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def true_nearest_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest site anywhere for every geocoded address."""
-    located = (geocode_addresses(spark, data_dir).where(F.col("Latitude").isNotNull())
-               .select("file_name", "line_no", "Latitude", "Longitude"))
+    located = settled(geocode_addresses(spark, data_dir).where(F.col("Latitude").isNotNull())
+                      .select("file_name", "line_no", "Latitude", "Longitude"))
     nearest = enrich.nearest_site(located, locations(spark, data_dir))
     return (located.join(nearest, ["Latitude", "Longitude"])
             .select("file_name", "line_no", "id", "Distance"))
@@ -120,7 +121,7 @@ def enrich_addresses(addresses: DataFrame, gazetteer_df: DataFrame | dict, sites
     else:
         geocoded = geocode_address_table(addresses, gazetteer_df)
     geocoded = geocoded.where(F.col("Latitude").isNotNull())
-    hashed = add_geohash(geocoded, "Latitude", "Longitude", "geohash", 11)
+    hashed = settled(add_geohash(geocoded, "Latitude", "Longitude", "geohash", 11))
     site_cells = sites if "geohash11" in sites.columns else enrich.site_geohashes(sites)
     nearest = (nearest_in_cell_for(hashed, site_cells)
                .withColumnRenamed("id", "site_id"))
@@ -143,6 +144,7 @@ def enriched_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_area_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched addresses with the financial assets of their site's area."""
+    spark = case_sensitive(spark)
     assets = broadcast_if_small(read_table(spark, data_dir, "area_assets"), AREA_ASSETS_MAX_ROWS)
     joined = (enrich.attach_area_assets(enriched_addresses(spark, data_dir), assets)
               .select("file_name", "line_no", "ID", "site_id", "area_key", "area_name",

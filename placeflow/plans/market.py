@@ -29,6 +29,14 @@ def market_spend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_exact(spark, path, groups.schema)
 
 
+def market_spend_groups_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending groups from a CSV export of the regions, read with exact texts and types."""
+    regions = market_regions(spark, data_dir)
+    path = run_dir(spark, "market-export")
+    write_csv(regions, path)
+    return mk.spend_groups(read_csv_exact(spark, path, regions.schema))
+
+
 def market_total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's spending over all twenty categories, rounded to cents of a million."""
     return mk.total_spend(market_regions(spark, data_dir))
@@ -64,7 +72,7 @@ MARKET_SPEND_GROUPS_SQL = (
 MARKET_TOTAL_SPEND_SQL = (
     "SELECT ADMINCODE, NAME AS Name, CAST(round("
     + " + ".join(f"CAST(CSP{nn:02d}_MIO AS DECIMAL(38,10))" for nn in range(1, 21))
-    + ", 2) AS DOUBLE) AS totexp FROM market_regions").replace("totexp", "totalexep")
+    + ", 2) AS DOUBLE) AS totalexep FROM market_regions")
 
 MISSING_CLUSTER_LABELS_SQL = """
 WITH spends AS (

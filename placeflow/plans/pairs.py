@@ -42,8 +42,8 @@ def concat_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """(o_custkey, o_orderstatus) pairs sorted globally by customer key."""
     pairs = _status_pairs(spark, data_dir).select(
-        F.col("o_custkey").alias("key"), F.col("o_orderstatus").alias("value"))
-    return tables.sort_by_key(pairs, "key")
+        F.col("o_custkey").alias("key"), F.col("o_orderstatus").alias("value"), "o_orderkey")
+    return tables.sort_by_key(pairs, "key", tie="o_orderkey")
 
 
 def mean_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here assumes: UTC wall time, adaptive execution with
 # skew splitting, Arrow for the few Python-side steps, and streaming state
@@ -42,6 +42,19 @@ def pin_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session of the same application that tells ``ID`` from ``id``.
+
+    Results with both columns come from it, so they can be written whatever the
+    caller's session is set to; that session stays as it is.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder every executor can reach, taken from ``spark.checkpoint.dir``.
 
@@ -60,6 +73,17 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; point it at a folder all executors share")
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """Rows computed once and kept in the shared folder.
+
+    A mean of doubles takes its last digits from the order of its rows, so a result
+    computed twice may not equal itself.  Use this before joining rows to others that
+    were derived from them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh sub-folder of the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -1,8 +1,8 @@
-"""Status-feed streams: per-second statistics upserted into a keyed store, and
+"""Status-feed streams: per-second statistics added up in a keyed store, and
 tumbling or sliding window counts per place.
 
-Events are deduplicated by msg_offset within the watermark, and aggregations
-group by ``window(ts, ...)`` so that the watermark lets Spark drop state for
+The statistics take every event, however late.  Window counts deduplicate events
+by msg_offset within the watermark and group by ``window(ts, ...)`` so that the watermark lets Spark drop state for
 windows that can no longer change.  The default allowed lateness, 96 hours,
 keeps every event that arrives within 72 hours of its time even when other
 events arrive up to a day ahead of theirs.
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from placeflow.operators import records
 from placeflow.operators.reports import SECOND_FORMAT
-from placeflow.sources.store import KeyedStore
+from placeflow.sources.store import CountStore, KeyedStore
 from placeflow.streaming.common import append_files, for_each_batch
 
 DEFAULT_LATENESS = "96 hours"
@@ -30,10 +30,16 @@ STATS_KEYS = ["level", "date", *NAME_COLUMNS]
 WINDOW_KEYS = ["window_start", "state"]
 
 
-def stream_events(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Accepted status events of a line stream, each offset once."""
+def stream_events(lines: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
+    """Accepted status events of a line stream, each offset once.
+
+    Without ``lateness`` no event is too late: the stream's state, on disk, then
+    remembers all offsets.
+    """
     accepted = records.select_by_reason(records.classify_status_lines(lines),
                                         ["msg_offset", "ts", *NAME_COLUMNS])
+    if lateness is None:
+        return accepted.dropDuplicates(["msg_offset"])
     return (accepted.withWatermark("ts", lateness)
             .dropDuplicatesWithinWatermark(["msg_offset"]))
 
@@ -50,10 +56,10 @@ def start_rejects(lines: DataFrame, path: str, checkpoint: str,
 
 
 def level_counts(events: DataFrame) -> DataFrame:
-    """Running counts per second at country, state and city-status level.
+    """Counts per second at country, state and city-status level.
 
     Each event is counted once per level by exploding it into three keyed
-    rows, so one stateful aggregation serves all three tables.
+    rows, so one aggregation serves all three tables.
     """
     def level_row(level: str) -> F.Column:
         names = [F.col(c) if c in STATS_LEVELS[level] else F.lit(None).cast("string")
@@ -68,13 +74,15 @@ def level_counts(events: DataFrame) -> DataFrame:
                           *NAME_COLUMNS, "count")
 
 
-def start_status_stats(lines: DataFrame, store: KeyedStore, checkpoint: str,
-                       trigger: dict | None = None, lateness: str = DEFAULT_LATENESS,
+def start_status_stats(lines: DataFrame, store: CountStore, checkpoint: str,
+                       trigger: dict | None = None,
                        state_partitions: int | None = None,
                        idle_batches: bool = True) -> StreamingQuery:
-    """Upsert running per-second totals of every level into ``store``."""
-    counts = level_counts(stream_events(lines, lateness))
-    return for_each_batch(counts, store.upsert, checkpoint, trigger, mode="update",
+    """Add each batch's per-second counts of every level to ``store``."""
+    def count(events: DataFrame, batch_id: int) -> None:
+        store.upsert(level_counts(events), batch_id)
+
+    return for_each_batch(stream_events(lines, None), count, checkpoint, trigger,
                           state_partitions=state_partitions, idle_batches=idle_batches)
 
 

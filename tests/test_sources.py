@@ -92,8 +92,9 @@ def test_kafka_records_decode(spark):
          (None, None, "status", 1, 3, dt.datetime(2025, 1, 1, 0, 0, 3), 0)],
         "key binary, value binary, topic string, partition int, offset long, "
         "timestamp timestamp, timestampType int")
-    got = sorted(map(tuple, decode_kafka(raw).collect()), key=lambda r: r[0])
-    assert [g[0] for g in got] == [7, (1 << 40) + 3]
+    again = raw.union(raw.withColumn("topic", F.lit("other")))
+    assert decode_kafka(again).select("msg_offset").distinct().count() == 4
+    got = sorted(map(tuple, decode_kafka(raw).collect()), key=lambda r: r[4])
     assert got[0][2].startswith("2025/01/01") and got[1][2] is None
 
 
