@@ -14,7 +14,7 @@ from placeflow.llm.range_coder import decode_blocks, encode_blocks
 from placeflow.llm.tokens import PieceEncoder
 
 # Bytes of text in one segment of a file, about; a longer document is a segment of its own.
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 8 << 20
 
 SEGMENTS = ("part int, segment bigint, n_ids bigint, doc_ids array<bigint>, "
             "lengths array<bigint>, data binary")

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([.,;:!?$%&*#]*)\Z")
 
 # Pieces kept per worker process; a full store starts anew.
-MAX_KNOWN_PIECES = 1_000_000
+MAX_KNOWN_PIECES = 600_000
 
 
 class PieceEncoder:
