@@ -16,14 +16,14 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 512
 MAGIC = b"IDB1"
 
 _SLOTS = 1024                   # remembered contexts per block and order
 _BITS = 34                      # probabilities are shares of 2**34
 _SIZES = 17                     # ids by bit length, 0 to 16
 _LOWEST = np.where(np.arange(_SIZES) > 0, 1 << np.maximum(np.arange(_SIZES) - 1, 0), 0)
-_COLUMNS = np.arange(_SIZES + 1, dtype=np.int8)
+_COLUMNS = np.arange(_SIZES + 1, dtype=np.int8)[:, None]
 _BIT_LENGTH = np.zeros(1 << 16, dtype=np.int64)
 for _size in range(1, _SIZES):
     _BIT_LENGTH[1 << (_size - 1):1 << _size] = _size
@@ -43,8 +43,9 @@ class _Models:
         # By context: the id that followed last, and above its 16 bits the hits in a row.
         self.two = np.zeros(blocks * _SLOTS, dtype=np.int32)
         self.one = np.zeros(blocks * _SLOTS, dtype=np.int32)
-        self.below = np.tile(_COLUMNS.astype(np.int16) * 8, (blocks, 1))  # order-0 counts, summed up
-        self.row = np.arange(blocks) * (_SIZES + 1)
+        # Order-0 counts, summed up: a row per size, a column per block.
+        self.below = np.tile(_COLUMNS.astype(np.int16) * 8, (1, blocks))
+        self.column = np.arange(blocks)
         self.last = np.zeros(blocks, dtype=np.int64)
         self.before = self.last
 
@@ -64,19 +65,19 @@ class _Models:
                                  (self.one, self.at_one, self.known_one)):
             hits = np.minimum((known >> 16) + 1, 7) * ((known & 0xFFFF) == ids)
             table[at] = (hits << 16) | ids
-        self.below += (_COLUMNS > sizes.astype(np.int8)[:, None]) * np.int16(8)
-        full = np.flatnonzero(self.below[:, -1] > 4096)
+        self.below += (_COLUMNS > sizes.astype(np.int8)).view(np.int8) * np.int16(8)
+        full = np.flatnonzero(self.below[-1] > 4096)
         if len(full):
-            counts = np.diff(self.below[full], axis=1)
-            self.below[full, 1:] = np.cumsum(counts - (counts >> 1), axis=1)
+            counts = np.diff(self.below[:, full], axis=0)
+            self.below[1:, full] = np.cumsum(counts - (counts >> 1), axis=0)
         self.before, self.last = self.last, ids
 
     def order0(self, sizes: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start within the rest, and width of one id, for ids of the given sizes."""
-        total = self.below[:, -1]
-        unit = rest // total
-        low = unit * self.below.take(self.row + sizes)
-        high = unit * self.below.take(self.row + sizes + 1)
+        unit = rest // self.below[-1]
+        at = sizes * len(self.column) + self.column
+        low = unit * self.below.take(at)
+        high = unit * self.below.take(at + len(self.column))
         return low, (high - low) >> np.maximum(sizes - 1, 0)
 
 
@@ -160,8 +161,8 @@ def decode_blocks(data: bytes) -> np.ndarray:
         value = np.minimum((code - low) // unit, np.uint64((1 << _BITS) - 1)).astype(np.int64)
         inside = value - second
         # Counts up to this one start at or before the value.
-        reach = np.minimum(np.maximum(inside, 0) // (rest // models.below[:, -1]), 8192)
-        sizes = np.minimum((models.below <= reach.astype(np.int16)[:, None]).sum(axis=1) - 1, _SIZES - 1)
+        reach = np.minimum(np.maximum(inside, 0) // (rest // models.below[-1]), 8192)
+        sizes = (models.below[1:-1] <= reach.astype(np.int16)).view(np.int8).sum(axis=0, dtype=np.int8).astype(np.int64)
         start, width = models.order0(sizes, rest)
         offset = np.clip((inside - start) // width, 0, np.maximum(_LOWEST[sizes], 1) - 1)
         by_two, by_one = value < first, (value >= first) & (value < second)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeflow.llm.range_coder import decode_blocks, encode_blocks
-from placeflow.llm.tokens import PieceEncoder
+from placeflow.llm.tokens import piece_encoder
 
 # Bytes of text in one segment of a file, about; a longer document is a segment of its own.
 SEGMENT_BYTES = 8 << 20
@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     the end id only; null ids come first; repeated rows are documents of their own.
     """
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, segment = PieceEncoder(tokenizer_file), 0
+        encoder, segment = piece_encoder(tokenizer_file), 0
         for batch in batches:
             texts = batch.column("text")
             for first, count in _runs(texts, SEGMENT_BYTES):

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A word in ASCII letters, with or without marks that never belong to it.
-WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([.,;:!?$%&*#]*)\Z")
+# A word in Latin letters, with or without marks that never belong to it.
+WORD_AND_MARKS = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,;:!?$%&*#]*)\Z")
+# Words put into one text for the tokenizer, which is slow to start on each text.
+JOINED_WORDS = 64
 
 # Pieces kept per worker process; a full store starts anew.
 MAX_KNOWN_PIECES = 600_000
@@ -31,6 +34,22 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
         self.known: dict[str, bytes] = {}
+        # Ids that end a word, which only its last id does.
+        self.closing = np.zeros(1 << 16, dtype=bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.closing[number] = token.endswith("</w>")
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Ids of words in lower-case letters, encoded many at a time and cut at word ends."""
+        texts = [" ".join(words[i:i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)]
+        for first in range(0, len(texts), 1024):
+            encoded = self.tokenizer.encode_batch_fast(texts[first:first + 1024],
+                                                       add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, np.uint16) for e in encoded])
+            data, ends = ids.tobytes(), (2 * np.flatnonzero(self.closing[ids]) + 2).tolist()
+            part = words[first * JOINED_WORDS:(first + 1024) * JOINED_WORDS]
+            self.known.update((word, data[start:end]) for word, start, end
+                              in zip(part, [0, *ends[:-1]], ends, strict=True))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by ``end_id``, and the length of each."""
@@ -43,8 +62,9 @@ class PieceEncoder:
         new = [piece for piece in different if piece not in self.known]
         if len(self.known) + len(new) > MAX_KNOWN_PIECES:
             self.known, new = {}, different
-        split = {piece: (m[1].lower(), m[2]) for piece in new if (m := WORD_AND_MARKS.match(piece)) and piece != m[1].lower()}
-        plain = {part for parts in split.values() for part in parts} - self.known.keys()
+        split = {piece: (m[1].lower(), m[2]) for piece in new if (m := WORD_AND_MARKS.match(piece))}
+        self._encode_words(sorted({word for word, _ in split.values()} - self.known.keys()))
+        plain = {marks for _, marks in split.values()} - self.known.keys()
         plain = sorted(plain.union(piece for piece in new if piece not in split))
         for first in range(0, len(plain), 65536):
             part = plain[first:first + 65536]
@@ -52,7 +72,7 @@ class PieceEncoder:
             self.known.update(zip(part, (np.array(e.ids, np.uint16).tobytes() for e in encoded),
                                   strict=True))
         self.known.update((piece, self.known[word] + self.known[marks])
-                          for piece, (word, marks) in split.items())
+                          for piece, (word, marks) in split.items() if piece != word)
         # One more piece stands for the end of each text.
         lists = [*map(self.known.__getitem__, different), np.uint16(end_id).tobytes()]
         ids = np.frombuffer(b"".join(lists), np.uint16)
@@ -66,3 +86,9 @@ class PieceEncoder:
         places = np.arange(stops[-1]) + np.repeat(starts[order] - stops + lengths, lengths)
         ends = stops[np.cumsum(counts + 1) - 1]
         return ids[places], np.diff(ends, prepend=0)
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(path: str) -> PieceEncoder:
+    """The encoder of this worker process; its known pieces serve one task after another."""
+    return PieceEncoder(path)
