@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.operators.joins import broadcast_if_small
@@ -110,55 +110,66 @@ def nearest_centroid_labels(market: DataFrame, labels: DataFrame) -> DataFrame:
             .select("ADMINCODE", "group_name", F.col("_b.c").cast("int").alias("cluster_id")))
 
 
-def kmeans_labels(market: DataFrame, k: int = 6, iterations: int = 10) -> DataFrame:
+def segment_profile(market: DataFrame, labels: DataFrame) -> DataFrame:
+    """Regions, population, households and spending per head of every cluster.
+
+    Unlabelled regions join their nearest centroid's cluster first; a region with two
+    clusters in a group counts in both.  Spending per head covers the regions where both
+    the spending and the population are known.
+    """
+    every = (labels.where(F.col("group_name").isin(*SPEND_GROUPS))
+             .select("ADMINCODE", "group_name", "cluster_id").distinct()
+             .unionByName(nearest_centroid_labels(market, labels)))
+    sums = F.array(*(F.struct(F.lit(g).alias("group_name"), F.col(g).alias("spend"))
+                     for g in SPEND_GROUPS))
+    regions = (spend_groups(market).select("ADMINCODE", F.inline(sums))
+               .join(market.select("ADMINCODE", "P_T", "HH_T"), "ADMINCODE"))
+    known = F.col("spend").isNotNull() & F.col("P_T").isNotNull()
+    people = F.sum(F.when(known, F.col("P_T")))
+    return (every.join(regions, ["ADMINCODE", "group_name"]).groupBy("group_name", "cluster_id")
+            .agg(F.count("*").alias("regions"), F.sum("P_T").alias("population"),
+                 F.sum("HH_T").alias("households"),
+                 F.when(people != 0, 1_000_000 * F.sum(F.when(known, F.col("spend"))) / people)
+                 .alias("spend_per_head")))
+
+
+def kmeans_labels(market: DataFrame, k: int = 6) -> DataFrame:
     """Cluster regions by per-head spend within each group (1-D k-means).
 
-    Centres start at the group's spend quantiles (i + 0.5) / k, then Lloyd
-    steps alternate assignment and re-centring for all groups at once, up to
-    ``iterations`` times or until no centre moves.  Each step is checkpointed
-    to keep the plan short.  Clusters are numbered 0 to
-    k - 1 by increasing centre.  Returns ADMINCODE, group_name, cluster_id,
+    Centres start at the group's spend quantiles (i + 0.5) / k, then assignment and
+    re-centring alternate for all groups at once until no centre moves.  A group's
+    centres are one small array, so each region finds its nearest within its row and
+    only sums are shuffled.  Clusters are numbered from 0 by increasing centre; a value
+    between two centres goes to the lower.  Returns ADMINCODE, group_name, cluster_id,
     NAME, MALE, FEMALE, the layout of the label tables.
     """
-    spends = group_spend_per_head(market).where(F.col("spend").isNotNull())
+    # Exact decimals, so that a mean does not depend on the order of its terms.
+    spends = group_spend_per_head(market).where(F.col("spend").isNotNull()).withColumn(
+        "spend", F.col("spend").cast("decimal(28,6)")).checkpoint()
     probs = [(i + 0.5) / k for i in range(k)]
-    centres = (spends.groupBy("group_name")
-               .agg(F.percentile_approx("spend", probs, 10_000).alias("_c"))
-               .select("group_name", F.posexplode("_c").alias("cluster_id", "centre"))
-               .dropDuplicates(["group_name", "centre"]))
-    centres = centres.checkpoint()
-
-    def assign(c: DataFrame) -> DataFrame:
-        best = F.min(F.struct(F.abs(F.col("spend") - F.col("centre")).alias("d"),
-                              F.col("centre").alias("centre")))
+    start = spends.groupBy("group_name").agg(
+        F.percentile_approx(F.col("spend").cast("double"), probs, 10_000).alias("centres"))
+
+    def nearest(centres: dict[str, list[float]]) -> Column:
         # At most k centres for each of the ten groups.
-        return (spends.join(F.broadcast(c), "group_name")
-                .groupBy("ADMINCODE", "group_name", "spend").agg(best.alias("_b"))
-                .select("ADMINCODE", "group_name", "spend", F.col("_b.centre").alias("centre")))
-
-    def snapshot(c: DataFrame) -> list[tuple]:
-        # At most k centres per group: a few dozen rows.
-        return sorted((r.group_name, r.centre) for r in c.collect())
-
-    previous = snapshot(centres)
-    for _ in range(iterations):
-        assigned = assign(centres)
-        updated = (assigned.groupBy("group_name", "centre")
-                   .agg(F.avg("spend").alias("next"))
-                   .select("group_name", F.col("next").alias("centre")))
-        centres = updated.checkpoint()
-        current = snapshot(centres)
-        if current == previous:
+        own = F.element_at(F.create_map(*(x for group, values in centres.items() for x in (
+            F.lit(group), F.array(*map(F.lit, values))))), F.col("group_name"))
+        return F.array_min(F.transform(own, lambda c, i: F.struct(
+            F.abs(F.col("spend").cast("double") - c).alias("far"), i.alias("i"))))["i"]
+
+    centres = {r.group_name: sorted(set(r.centres)) for r in start.collect()}
+    while centres:
+        means = (spends.groupBy("group_name", nearest(centres).alias("i"))
+                 .agg((F.sum("spend").cast("double") / F.count("*")).alias("centre")).collect())
+        moved = {group: sorted({r.centre for r in means if r.group_name == group})
+                 for group in centres}
+        if moved == centres:
             break
-        previous = current
-
-    ranked = centres.withColumn(
-        "cluster_id", F.dense_rank().over(Window.partitionBy("group_name").orderBy("centre")) - 1)
-    labelled = assign(centres).join(F.broadcast(ranked), ["group_name", "centre"])  # k per group
+        centres = moved
+    cluster = nearest(centres) if centres else F.lit(None)
     people = market.select("ADMINCODE", "NAME", "MALE", "FEMALE")
-    return (labelled.join(people, "ADMINCODE")
-            .select("ADMINCODE", "group_name", F.col("cluster_id").cast("int"), "NAME",
-                    "MALE", "FEMALE"))
+    return (spends.select("ADMINCODE", "group_name", cluster.cast("int").alias("cluster_id"))
+            .join(people, "ADMINCODE"))
 
 
 def attach_cluster_labels(market: DataFrame, labels: DataFrame) -> DataFrame:

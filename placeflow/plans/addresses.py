@@ -15,7 +15,8 @@ from placeflow.functions.geo import add_geohash
 from placeflow.operators import enrich, records, tables
 from placeflow.operators.joins import broadcast_if_small
 from placeflow.session import case_sensitive, settled
-from placeflow.sources.tables import read_table
+from placeflow.plans.orders import ENRICH_VIA_SERVICE_SQL, enrich_via_service
+from placeflow.sources.tables import read_catalog_table, read_table
 
 # Country code of the address files; the gazetteer covers several countries.
 ADDRESS_COUNTRY = "QAX"
@@ -104,6 +105,40 @@ def true_nearest_location(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("file_name", "line_no", "id", "Distance"))
 
 
+def site_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that each known site serves as their nearest, and how far away they lie."""
+    served = (true_nearest_location(spark, data_dir).groupBy(F.col("id").alias("location_key"))
+              .agg(F.count("*").alias("addresses"), F.avg("Distance").alias("mean_distance"),
+                   F.max("Distance").alias("max_distance")))
+    sites = read_table(spark, data_dir, "locations", ["location_key", "site_name", "kind"])
+    return sites.join(served, "location_key", "left").fillna(0, ["addresses"])
+
+
+def order_site_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders located by the geocoding service, with their nearest site's demographics.
+
+    Sites and demographics are read by name from the catalog, where they are registered
+    as views.  Orders without a usable answer or a site in their cell drop out.
+    """
+    for name in ("locations", "demographics"):
+        read_table(spark, data_dir, name).createOrReplaceTempView(f"site_{name}")
+    sites = read_catalog_table(spark, "site_locations", required=["location_key", "lat", "lon"])
+    located = enrich.flatten_geocode(enrich_via_service(spark, data_dir), "response", ["msg_offset"])
+    located = located.where(F.col("Latitude").between(-90, 90) & F.col("Longitude").between(-180, 180))
+    hashed = settled(add_geohash(located, "Latitude", "Longitude", "geohash", 11))
+    # The search answers in JSON, as a nearest-site service does.
+    answers = nearest_in_cell_for(hashed, enrich.site_geohashes(sites)).select(
+        "Latitude", "Longitude", "geohash", F.to_json(F.struct(
+            F.col("Lat").alias("latitude"), F.col("Lon").alias("Longitude"), "id", "Distance"))
+        .alias("answer"))
+    nearest = enrich.flatten_nearest(answers, "answer").withColumnRenamed("id", "site_key")
+    profile = enrich.attach_demographics(
+        hashed.join(nearest, ["geohash", "Latitude", "Longitude"]),
+        read_catalog_table(spark, "site_demographics"), "site_key")
+    return profile.select("msg_offset", "Latitude", "Longitude", "GeoScore", "site_key", "Distance",
+                          "area_key", "population", "households", "median_income", "median_age")
+
+
 def enrich_addresses(addresses: DataFrame, gazetteer_df: DataFrame | dict, sites: DataFrame,
                      demographics: DataFrame) -> DataFrame:
     """Accepted addresses with coordinates, nearest site in cell and demographics.
@@ -234,6 +269,12 @@ SELECT file_name, line_no, arg_min(location_key, (d, location_key)) AS id, min(d
 FROM pairs GROUP BY file_name, line_no
 """
 
+SITE_CATCHMENTS_SQL = "WITH nearest AS (" + TRUE_NEAREST_LOCATION_SQL + """)
+SELECT location_key, any_value(site_name) AS site_name, any_value(kind) AS kind,
+       count(id) AS addresses, avg(Distance) AS mean_distance, max(Distance) AS max_distance
+FROM locations LEFT JOIN nearest ON id = location_key GROUP BY location_key
+"""
+
 LOOKUP_ROW_COUNTS_SQL = """
 SELECT 'gazetteer' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM gazetteer
 UNION ALL SELECT 'locations', CAST(count(*) AS BIGINT) FROM locations
@@ -338,3 +379,25 @@ SELECT e.file_name, e.line_no, e.ID, e.site_id AS "id", e.area_key, a.area_name,
        a.deposits, a.loans
 FROM enriched e JOIN area_assets a ON e.area_key = a.code
 """
+
+ORDER_SITE_PROFILE_SQL = "WITH answered AS (" + ENRICH_VIA_SERVICE_SQL + """), parsed AS (
+    SELECT msg_offset, CASE WHEN json_valid(response) THEN response END AS j FROM answered
+), points AS (
+    SELECT msg_offset, TRY_CAST(j ->> '$.LAT' AS DOUBLE) AS Latitude,
+           TRY_CAST(j ->> '$.LON' AS DOUBLE) AS Longitude,
+           TRY_CAST(j ->> '$.GeoScore' AS DOUBLE) AS GeoScore FROM parsed
+), located AS (
+    SELECT * FROM points WHERE Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180
+), site_src AS (SELECT location_key, lat, lon FROM locations)
+""" + bisection_geohash_sql("order_hash", "located", "msg_offset", "Latitude", "Longitude") \
+    + bisection_geohash_sql("site_hash", "site_src", "location_key", "lat", "lon") + f"""
+, pairs AS (
+    SELECT o.msg_offset, s.location_key, {_haversine_sql('o.lat', 'o.lon', 's.lat', 's.lon')} AS d
+    FROM order_hash o JOIN site_hash s ON substr(o.geohash11, 1, 5) = substr(s.geohash11, 1, 5)
+), nearest AS (
+    SELECT msg_offset, arg_min(location_key, (d, location_key)) AS site_key, min(d) AS Distance
+    FROM pairs GROUP BY msg_offset
+)
+SELECT l.*, site_key, Distance, area_key, population, households, median_income, median_age
+FROM located l JOIN nearest USING (msg_offset) JOIN demographics ON location_key = site_key
+"""

@@ -52,6 +52,11 @@ def spend_group_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.kmeans_labels(market_regions(spark, data_dir))
 
 
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and spending per head of every cluster, unlabelled regions included."""
+    return mk.segment_profile(market_regions(spark, data_dir), segment_labels(spark, data_dir))
+
+
 def market_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions with their ten cluster ids, as the spending extract delivers them."""
     return mk.attach_cluster_labels(market_regions(spark, data_dir), segment_labels(spark, data_dir))
@@ -95,6 +100,22 @@ FROM unlabeled u JOIN centroids c ON u.group_name = c.group_name
 GROUP BY u.ADMINCODE, u.group_name
 """
 
+SEGMENT_PROFILE_SQL = "WITH missing AS (" + MISSING_CLUSTER_LABELS_SQL + """
+), labels AS (
+    SELECT DISTINCT ADMINCODE, group_name, cluster_id FROM segment_labels
+    UNION ALL SELECT * FROM missing
+), spends AS (
+""" + "\nUNION ALL\n".join(
+    f"    SELECT ADMINCODE, '{g}' AS group_name, P_T, HH_T, {_group_sum(c)} AS s FROM market_regions"
+    for g, c in mk.SPEND_GROUPS.items()) + """
+)
+SELECT group_name, cluster_id, count(*) AS regions, CAST(sum(P_T) AS BIGINT) AS population,
+       CAST(sum(HH_T) AS BIGINT) AS households,
+       1000000 * sum(s) FILTER (P_T IS NOT NULL)
+           / nullif(sum(P_T) FILTER (s IS NOT NULL), 0) AS spend_per_head
+FROM labels JOIN spends USING (ADMINCODE, group_name) GROUP BY ALL
+"""
+
 MARKET_EXTRACT_SQL = "SELECT m.*, " + ", ".join(
     f'l{i}.cluster_id AS "{g}clusterId"' for i, g in enumerate(mk.LABEL_ORDER)) + \
     " FROM market_regions m " + " ".join(

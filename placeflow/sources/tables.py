@@ -39,9 +39,9 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",",
 
 
 def read_headerless(spark: SparkSession, path: str, names: Sequence[str],
-                    sep: str = ",") -> DataFrame:
+                    sep: str = ",", options: dict[str, str] | None = None) -> DataFrame:
     """Delimited file without header whose columns are named by position."""
-    df = spark.read.option("sep", sep).option("header", False).csv(path)
+    df = spark.read.options(**options or {}).option("sep", sep).option("header", False).csv(path)
     renames = {f"_c{i}": name for i, name in enumerate(names)}
     return df.withColumnsRenamed(renames)
 

@@ -11,6 +11,7 @@ CASES = [
     ("market_spend_groups", mp.market_spend_groups, mp.MARKET_SPEND_GROUPS_SQL),
     ("market_total_spend", mp.market_total_spend, mp.MARKET_TOTAL_SPEND_SQL),
     ("missing_cluster_labels", mp.missing_cluster_labels, mp.MISSING_CLUSTER_LABELS_SQL),
+    ("segment_profile", mp.segment_profile, mp.SEGMENT_PROFILE_SQL),
     ("market_extract", mp.market_extract, mp.MARKET_EXTRACT_SQL),
 ]
 
@@ -52,7 +53,7 @@ def test_total_spend_rounds_halves_away_from_zero(spark):
 
 def test_kmeans_matches_numpy_lloyd(spark, sf001):
     market = mp.market_regions(spark, sf001)
-    labels = mk.kmeans_labels(market, k=3, iterations=10)
+    labels = mk.kmeans_labels(market, k=3)
     spends = mk.group_spend_per_head(market).where(F.col("spend").isNotNull())
     assert labels.count() == spends.count()
     assert labels.select("ADMINCODE", "group_name").distinct().count() == spends.count()
@@ -67,7 +68,7 @@ def test_kmeans_matches_numpy_lloyd(spark, sf001):
         centres = np.array([values[ids == c].mean() for c in sorted(set(ids))])
         assert np.all(np.diff(centres) > 0)
         nearest = np.argmin(np.abs(values[:, None] - centres[None, :]), axis=1)
-        assert np.mean(nearest == ids) > 0.95
+        assert np.all(nearest == ids)
 
 
 def test_extract_has_ten_label_columns(spark, sf001):

@@ -216,7 +216,7 @@ def test_order_ingest_calls_the_service_per_batch(spark, sf001, scratch):
     answers = feeds.BatchTable(os.path.join(scratch, "answers"))
     stream = sm.stream_table(spark, sf001, "order_messages")
     run_until_idle(*feeds.start_order_ingest(stream, ticks.write, os.path.join(scratch, "ck"),
-                                             trigger=ONCE, lookup=od.offline_geocoder,
+                                             trigger=ONCE, lookup=str.upper,
                                              responses=answers))
     got = answers.read(spark)
     assert got.count() == od.order_parse(spark, sf001).count() == ticks.read(spark).count()
