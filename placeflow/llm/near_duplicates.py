@@ -21,6 +21,8 @@ BANDS, BINS = 32, 128
 # Pairs whose sketches agree less than this are not compared in full.  A pair of
 # similarity 0.75 lies six standard deviations above it.
 MIN_SKETCH_AGREEMENT = 0.5
+# Documents and shingles of a block; two blocks of a bucket are compared in one task.
+BLOCK_ROWS, BLOCK_SHINGLES = 256, 1 << 21
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, int, np.ndarray, np.ndarray]]:
@@ -112,6 +114,89 @@ def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
             .distinct())
 
 
+def _unconnected(members: DataFrame, least: int) -> DataFrame:
+    """Buckets of ``least`` members or more and several components, laid out for :func:`_bucket_links`.
+
+    ``members`` has ``band``, ``id``, ``n_shingles`` and ``component``.  A bucket's members
+    outside its largest component are lone.  Every block of lone members meets every block
+    of the bucket, so a bucket with few of them is hardly copied.
+    """
+    parts = members.groupBy("band", "component").agg(
+        F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles"))
+    largest = F.struct("rows", "component")
+    buckets = (parts.groupBy("band").agg(
+        F.sum("rows").alias("rows"), F.sum("shingles").alias("shingles"),
+        F.max(largest).alias("main"), F.max_by("shingles", largest).alias("main_shingles"))
+        .where((F.col("rows") >= least) & (F.col("rows") > F.col("main.rows"))))
+
+    def blocks(rows, shingles):
+        return F.ceil(F.greatest(rows / BLOCK_ROWS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    buckets = buckets.select(
+        "band", F.col("main.component").alias("main"),
+        blocks(F.col("rows"), F.col("shingles")).alias("blocks"),
+        blocks(F.col("rows") - F.col("main.rows"), F.col("shingles") - F.col("main_shingles"))
+        .alias("lone_blocks"))
+    places = F.expr("""concat(
+        transform(sequence(0, lone_blocks - 1), k -> struct(
+            false as lone, k as lone_block, cast(pmod(xxhash64(id), blocks) as int) as block)),
+        transform(filter(sequence(0, blocks - 1), k -> component <> main), k -> struct(
+            true as lone, cast(pmod(xxhash64(id), lone_blocks) as int) as lone_block, k as block)))""")
+    return members.join(buckets, "band").select("band", "id", "component", F.inline(places))
+
+
+def _bucket_links(group: pa.Table) -> pa.Table:
+    """Confirmed links of lone members with a block of their bucket.
+
+    Every pair of different components is compared until a link joins the two, so the
+    links are at most as many as the components.
+    """
+    ids, component, lone = (group.column(c).to_numpy() for c in ("id", "component", "lone"))
+    sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+    sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in group.column("elements")]
+    size = np.array([len(x) for x in sets])
+    left, right = np.flatnonzero(lone), np.flatnonzero(~lone)
+    near = component[left][:, None] != component[right]
+    near &= (100 * np.minimum(size[left][:, None], size[right])
+             >= SIMILARITY_PERCENT * np.maximum(size[left][:, None], size[right]))
+    i, j = np.nonzero(near)
+    same = np.concatenate([np.zeros(0, bool)] + [
+        (sketch[left[i[k:k + 65536]]] == sketch[right[j[k:k + 65536]]]).mean(axis=1)
+        >= MIN_SKETCH_AGREEMENT for k in range(0, len(i), 65536)])
+    i, j = left[i[same]], right[j[same]]
+    a, b = [], []
+    if len(i):
+        numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        sets = np.split(numbers, np.cumsum(size)[:-1])
+        own, marked = -1, np.zeros(len(numbers), dtype=bool)
+        component = component.copy()
+        for x, y in zip(i.tolist(), j.tolist(), strict=True):
+            if component[x] == component[y]:
+                continue
+            if x != own:
+                marked[:] = False
+                marked[sets[x]] = True
+                own = x
+            shared = np.count_nonzero(marked[sets[y]])
+            if 100 * shared >= SIMILARITY_PERCENT * (size[x] + size[y] - shared):
+                a.append(ids[x])
+                b.append(ids[y])
+                component[component == component[y]] = component[x]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _merged(joined: DataFrame, links: DataFrame) -> DataFrame:
+    """Components (``node``, ``component``) after new links between their nodes."""
+    # The new links join whole components, so only those enter the next graph.
+    for end in ("a", "b"):
+        links = (links.join(joined, F.col(end) == F.col("node"))
+                 .drop(end, "node").withColumnRenamed("component", end))
+    merged = components(links).withColumnRenamed("component", "smallest")
+    return materialize(
+        joined.join(merged.withColumnRenamed("node", "component"), "component", "left")
+        .select("node", F.coalesce("smallest", "component").alias("component")), "components")
+
+
 def near_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.75 or more.
 
@@ -119,10 +204,12 @@ def near_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
     of five lower-cased words between white space, or all its words as one run if it
     has fewer.  Documents of equal sets form a class and go on as one.  One-permutation
     sketches with optimal densification are cut into bands; documents that agree on a
-    band share a bucket, and each member is paired with two centres of its bucket only,
+    band share a bucket, and each member is first paired with two centres of its bucket,
     so pairs grow with the documents, not with the square of a group.  Pairs are
     confirmed on full sets.  A next round draws other centres and pairs only members
-    that are not yet connected, which finds links that the first centres missed.
+    that are not yet connected.  Members still unconnected after ``rounds`` are compared
+    with their whole bucket, in blocks inside tasks, so the rounds change the cost and
+    not the groups.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (smallest reachable id, itself
     included) and ``kept`` (the document is that one).  One row per input row; repeated
@@ -137,8 +224,8 @@ def near_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
                           "classes")
     heads = full.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     heads = heads.dropDuplicates(["doc_id"])
-    bands = materialize(heads.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")),
-                        "bands")
+    bands = materialize(heads.select(F.col("doc_id").alias("id"), "n_shingles",
+                                     F.explode("bands").alias("band")), "bands")
     shared = materialize(bands.groupBy("band").agg(F.count("*").alias("members"))
                          .where("members > 1").select("band"), "shared-bands")
     bands = materialize(bands.join(shared, "band", "left_semi"), "buckets")
@@ -167,14 +254,16 @@ def near_duplicates(docs: DataFrame, rounds: int = 2) -> DataFrame:
                             .mapInArrow(_confirmed, "a bigint, b bigint"), "confirmed")
         if links.isEmpty():
             break
-        # The new links join whole components, so only those enter the next graph.
-        for end in ("a", "b"):
-            links = (links.join(joined, F.col(end) == F.col("node"))
-                     .drop(end, "node").withColumnRenamed("component", end))
-        merged = components(links).withColumnRenamed("component", "smallest")
-        joined = materialize(
-            joined.join(merged.withColumnRenamed("node", "component"), "component", "left")
-            .select("node", F.coalesce("smallest", "component").alias("component")), "components")
+        joined = _merged(joined, links)
+
+    # The rounds have compared both members of a bucket of two.
+    rest = _unconnected(bands.join(joined, F.col("id") == F.col("node")), 3 if rounds else 2)
+    links = materialize(
+        rest.join(sketch.select("id", "sketch"), "id").join(elements, "id")
+        .groupBy("band", "lone_block", "block").applyInArrow(_bucket_links, "a bigint, b bigint"),
+        "bucket-links")
+    if not links.isEmpty():
+        joined = _merged(joined, links)
 
     # Class by class, then back to the documents.
     of_class = classes.join(joined, F.col("first") == F.col("node"), "left").select(

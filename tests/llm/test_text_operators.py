@@ -97,6 +97,19 @@ def test_near_duplicates_equal_direct_reading(spark, seed):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_that_resemble_each_other_but_no_centre(spark):
+    draw = random.Random(8)
+    text = [f"w{i}" for i in range(200)]
+    docs = []
+    for i in range(300):
+        copy = list(text)
+        for place in draw.sample(range(200), 4):
+            copy[place] = f"x{draw.randrange(10**6)}"
+        docs.append((i, " ".join(copy)))
+    got = near_duplicates(table(spark, docs)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected_groups(docs)
+
+
 def test_near_duplicates_of_a_corpus(spark):
     docs = corpus(spark, "sf0.001", "documents")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
