@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeflow.llm import (decontamination, embeddings, licenses, mixing, near_duplicates,
-                           personal_data, quality, sharding, token_files)
+from placeflow.llm import (centroids, decontamination, embeddings, exact_duplicates, licenses,
+                           mixing, near_duplicates, personal_data, quality, sharding, token_files,
+                           whitening)
 from placeflow.llm.tables import read
 from placeflow.session import run_dir
 
@@ -93,3 +94,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every 64-dimensional embedding after five rounds of k-means."""
+    found = centroids.cluster_vectors(read(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(
+        F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened coordinates of every embedding."""
+    found = whitening.whiten(read(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with equal texts, with the one to keep."""
+    return exact_duplicates.exact_duplicates(read(spark, data_dir, "documents"))
