@@ -18,8 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from placeflow.operators import records
 from placeflow.operators.reports import SECOND_FORMAT
-from placeflow.sources.store import CountStore, KeyedStore
+from placeflow.operators.spells import merge_spells
+from placeflow.sources.store import CountStore, KeyedStore, MergedStore
 from placeflow.streaming.common import append_files, for_each_batch
+from placeflow.streaming.deliveries import first_deliveries
 
 DEFAULT_LATENESS = "96 hours"
 
@@ -33,13 +35,15 @@ WINDOW_KEYS = ["window_start", "state"]
 def stream_events(lines: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
     """Accepted status events of a line stream, each offset once.
 
-    Without ``lateness`` no event is too late: the stream's state, on disk, then
-    remembers all offsets.
+    Without ``lateness`` no event is too late: the stream's state then remembers
+    all offsets, as ranges.
     """
+    if lateness is None:
+        lines = first_deliveries(lines)
     accepted = records.select_by_reason(records.classify_status_lines(lines),
                                         ["msg_offset", "ts", *NAME_COLUMNS])
     if lateness is None:
-        return accepted.dropDuplicates(["msg_offset"])
+        return accepted
     return (accepted.withWatermark("ts", lateness)
             .dropDuplicatesWithinWatermark(["msg_offset"]))
 
@@ -104,3 +108,20 @@ def start_window_counts(lines: DataFrame, store: KeyedStore, checkpoint: str,
     counts = window_counts(stream_events(lines, lateness), list(dims), size, slide)
     return for_each_batch(counts, store.upsert, checkpoint, trigger, mode="update",
                           state_partitions=state_partitions, idle_batches=idle_batches)
+
+
+def start_failure_spells(lines: DataFrame, store: MergedStore, checkpoint: str,
+                         trigger: dict | None = None, state_partitions: int | None = None,
+                         idle_batches: bool = True) -> StreamingQuery:
+    """Add each batch's failures to the spells in ``store``, which merges by :func:`merge_spells`.
+
+    A late failure may lengthen a spell or join two; none comes too late.
+    """
+    def add(events: DataFrame, batch_id: int) -> None:
+        failures = events.where(F.col("status") == "Failure")
+        store.upsert(failures.select("country", "state", "city", F.col("ts").alias("began"),
+                                     F.col("ts").alias("ended"), F.lit(1).cast("long").alias("failures")),
+                     batch_id)
+
+    return for_each_batch(stream_events(lines, None), add, checkpoint, trigger,
+                          state_partitions=state_partitions, idle_batches=idle_batches)
