@@ -12,7 +12,6 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.operators.joins import broadcast_if_small
 
 # Names of the twenty spending categories, in category order 01..20.
 CATEGORY_NAMES = [
@@ -102,8 +101,7 @@ def nearest_centroid_labels(market: DataFrame, labels: DataFrame) -> DataFrame:
     centroids = (label_rows.join(spends, ["ADMINCODE", "group_name"])
                  .groupBy("group_name", "cluster_id").agg(F.avg("spend").alias("centre")))
     unlabeled = spends.join(label_rows, ["ADMINCODE", "group_name"], "left_anti")
-    # One centroid per group and cluster id: a few dozen rows.
-    pairs = unlabeled.join(broadcast_if_small(centroids), "group_name")
+    pairs = unlabeled.join(centroids, "group_name")
     best = F.min(F.struct(F.abs(F.col("spend") - F.col("centre")).alias("d"),
                           F.col("cluster_id").alias("c")))
     return (pairs.groupBy("ADMINCODE", "group_name").agg(best.alias("_b"))

@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 
 from placeflow.functions.geo import add_geohash
 from placeflow.operators import enrich, records, tables
-from placeflow.operators.joins import broadcast_if_small
 from placeflow.session import case_sensitive, settled
 from placeflow.plans.orders import ENRICH_VIA_SERVICE_SQL, enrich_via_service
 from placeflow.sources.tables import read_catalog_table, read_table
 
 # Country code of the address files; the gazetteer covers several countries.
 ADDRESS_COUNTRY = "QAX"
-# area_assets is a fixed-size lookup table (one row per area code).
-AREA_ASSETS_MAX_ROWS = 100_000
 
 ENRICHED_COLUMNS = [
     "file_name", "line_no", "ID", "Latitude", "Longitude", "GeoScore", "geohash", "id",
@@ -180,7 +177,7 @@ def enriched_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_area_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched addresses with the financial assets of their site's area."""
     spark = case_sensitive(spark)
-    assets = broadcast_if_small(read_table(spark, data_dir, "area_assets"), AREA_ASSETS_MAX_ROWS)
+    assets = read_table(spark, data_dir, "area_assets")
     joined = (enrich.attach_area_assets(enriched_addresses(spark, data_dir), assets)
               .select("file_name", "line_no", "ID", "site_id", "area_key", "area_name",
                       "total_assets", "deposits", "loans"))
