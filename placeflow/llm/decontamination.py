@@ -9,6 +9,8 @@ from placeflow.llm.tables import gram_hash, materialize, once, words
 
 # Words of a benchmark item that must stand in a document one after the other.
 SPAN_WORDS = 10
+# Size of the filter that sorts out places of short items early.
+REMAINDERS = 1024
 
 
 def winnowing_sizes(span: int) -> tuple[int, int, int]:
@@ -27,12 +29,30 @@ def _window_minimum(array: str, start: str, gram: int, grams: int) -> str:
     return f"least({', '.join(hashes)})" if grams > 1 else hashes[0]
 
 
+def _short_grams(marks: DataFrame) -> str:
+    """SQL for the places in words ``w`` where an item of few words may stand.
+
+    Such items are looked up whole, by their length and hash.  Remainders of the hashes let most
+    places go before they become rows.
+    """
+    short = marks.where("length > 0")
+    lengths = sorted(row[0] for row in short.select("length").distinct().collect())
+    if not lengths:
+        return "array()"
+    known = {row[0] for row in short.select(F.pmod("mark", F.lit(REMAINDERS))).distinct().collect()}
+    flags = "array(" + ", ".join(str(r in known) for r in range(REMAINDERS)) + ")"
+    grams = ", ".join(f"struct(i as at, {n} as length, {gram_hash('w', 'i', n)} as mark)" for n in lengths)
+    return (f"filter(flatten(transform(sequence(0, size(w) - 1), i -> array({grams}))), "
+            f"g -> get({flags}, int(pmod(g.mark, {REMAINDERS}))))")
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
     """Words of each document that repeat ``span`` consecutive words of a benchmark item.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; other
     columns are ignored.  An item of fewer than ``span`` words, but not none, counts
-    when all its words stand in the document.  Fingerprints are the smallest word-gram
+    when all its words stand in the document; it is looked up as a whole and has no effect on the
+    fingerprints of the others.  Fingerprints are the smallest word-gram
     hash of each window: items keep that of every window, documents that of windows a
     few words apart, close enough that each shared span holds one whole window.  Equal
     fingerprints give the alignment of item and document; there the words themselves
@@ -47,33 +67,36 @@ def find_contamination(docs: DataFrame, items: DataFrame, span: int = SPAN_WORDS
         .select(F.col("item_id").cast("string").alias("item_id"),
                 once(words(F.col("text"))).alias("item_words"))
         .where(F.size("item_words") > 0).distinct(), "benchmark-items")
-    shortest = texts.agg(F.min(F.size("item_words"))).first()[0]
-    gram, grams, hop = winnowing_sizes(min(span, shortest or span))
+    gram, grams, hop = winnowing_sizes(span)
 
+    item = F.xxhash64("item_id", "item_words").alias("item")
+    windows = F.expr(f"transform(sequence(0, size(item_words) - {gram + grams - 1}), "
+                     f"i -> {_window_minimum('item_words', 'i', gram, grams)})")
     marks = materialize(
-        texts.select("item_id", "item_words", F.posexplode(F.expr(
-            f"transform(sequence(0, size(item_words) - {gram + grams - 1}), "
-            f"i -> {_window_minimum('item_words', 'i', gram, grams)})")).alias("place", "mark"))
-        .select("mark", "place", F.xxhash64("item_id", "item_words").alias("item")),
-        "benchmark-marks")
-    doc_marks = (docs.select("doc_id", once(words(F.col("text"))).alias("w"))
-                 .select("doc_id", F.posexplode(F.expr(
-                     f"transform(sequence(0, size(w), {hop}), "
-                     f"i -> {_window_minimum('w', 'i', gram, grams)})")).alias("window", "mark")))
-    aligned = (doc_marks.join(marks, "mark")
-               .select("doc_id", "item", (F.col("window") * hop - F.col("place")).alias("shift"))
-               .distinct()
+        texts.where(F.size("item_words") >= span)
+        .select(item, F.lit(0).alias("length"), F.posexplode(windows).alias("place", "mark"))
+        .unionByName(texts.where(F.size("item_words") < span).select(
+            item, F.size("item_words").alias("length"), F.lit(0).alias("place"),
+            F.expr(gram_hash("item_words", "0", max(span - 1, 1))).alias("mark"))), "benchmark-marks")
+    doc_windows = (f"transform(sequence(0, size(w), {hop}), i -> "
+                   f"struct(i as at, 0 as length, {_window_minimum('w', 'i', gram, grams)} as mark))")
+    places = (docs.select("doc_id", once(words(F.col("text"))).alias("w"))
+              .select("doc_id", F.inline(F.expr(f"concat({doc_windows}, {_short_grams(marks)})")))
+              .join(marks, ["mark", "length"])
+              .select("doc_id", "item", (F.col("at") - F.col("place")).alias("shift")).distinct())
+    # An item's words go to a document once, whatever the number of places.
+    aligned = (places.groupBy("doc_id", "item").agg(F.collect_list("shift").alias("shifts"))
                .join(texts.withColumn("item", F.xxhash64("item_id", "item_words")), "item")
                .groupBy("doc_id")
-               .agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("found"))
+               .agg(F.collect_list(F.struct("item_id", "item_words", "shifts")).alias("found"))
                .withColumnRenamed("doc_id", "found_in"))
 
     # Starts, within the item, of spans whose words all equal the document's.
     starts = (f"filter(sequence(0, greatest(size(f.item_words) - {span}, 0)), s -> "
               f"forall(sequence(0, least({span}, size(f.item_words)) - 1), k -> "
-              "get(w, f.shift + s + k) <=> get(f.item_words, s + k)))")
-    spans = (f"transform(found, f -> struct(f.item_id as item_id, f.shift as shift, "
-             f"least({span}, size(f.item_words)) as length, {starts} as starts))")
+              "get(w, shift + s + k) <=> get(f.item_words, s + k)))")
+    spans = ("flatten(transform(found, f -> transform(f.shifts, shift -> struct(f.item_id as item_id, "
+             f"shift as shift, least({span}, size(f.item_words)) as length, {starts} as starts))))")
     hit = ("size(array_distinct(flatten(transform(spans, f -> flatten(transform(f.starts, "
            "s -> sequence(f.shift + s, f.shift + s + f.length - 1)))))))")
     return (docs.select("doc_id", "text")
