@@ -1,7 +1,8 @@
 """Adaptive range coder for token ids below 65,536, over many blocks at once.
 
-Every block starts with fresh statistics and can be read alone.  The blocks of a
-segment advance together, one id each per step, so a step is a handful of array
+Ids are first replaced by their rank in the segment, from the most frequent on; the segment
+begins with that list.  Every block starts with fresh statistics and can be read alone with it.  The
+blocks of a segment advance together, one id each per step, so a step is a handful of array
 operations however many blocks there are.
 
 Three models share the probability of the next id.  The order-2 and order-1 models
@@ -17,7 +18,7 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 512
-MAGIC = b"IDB1"
+MAGIC = b"IDB2"
 
 _SLOTS = 1024                   # remembered contexts per block and order
 _BITS = 34                      # probabilities are shares of 2**34
@@ -94,11 +95,16 @@ def _settled(low: np.ndarray, span: np.ndarray) -> np.ndarray:
 
 
 def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
-    """A segment: a header, the word count and check sum of every block, and their words."""
+    """A segment: a header, its ids by frequency, the word count and check sum of every
+    block, and their words."""
     ids = np.ascontiguousarray(ids, dtype="<u2")
+    counts = np.bincount(ids, minlength=1 << 16)
+    by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)].astype("<u2")
+    ranks = np.zeros(1 << 16, dtype=np.int64)
+    ranks[by_rank] = np.arange(len(by_rank))
     blocks = -(-len(ids) // block_ids)
     padded = np.zeros(blocks * block_ids, dtype=np.int64)
-    padded[:len(ids)] = ids
+    padded[:len(ids)] = ranks[ids]
     columns = np.ascontiguousarray(padded.reshape(blocks, block_ids).T)
     models = _Models(blocks)
     low = np.zeros(blocks, dtype=np.uint64)
@@ -131,7 +137,7 @@ def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
         low <<= _16
     checks = [zlib.crc32(ids[k * block_ids:(k + 1) * block_ids].tobytes()) for k in range(blocks)]
     kept = np.arange(words.shape[1]) < used[:, None]
-    return b"".join([MAGIC, np.array([len(ids), block_ids], "<u8").tobytes(),
+    return b"".join([MAGIC, np.array([len(ids), block_ids, len(by_rank)], "<u8").tobytes(), by_rank.tobytes(),
                      used.astype("<u4").tobytes(), np.array(checks, "<u4").tobytes(),
                      words[kept].tobytes()])
 
@@ -140,11 +146,12 @@ def decode_blocks(data: bytes) -> np.ndarray:
     """The ids of a segment; a block that fails its check sum raises ``ValueError``."""
     if data[:4] != MAGIC:
         raise ValueError("not a token segment")
-    length, block_ids = (int(x) for x in np.frombuffer(data, "<u8", 2, 4))
+    length, block_ids, ranked = (int(x) for x in np.frombuffer(data, "<u8", 3, 4))
+    by_rank, start = np.frombuffer(data, "<u2", ranked, 28), 28 + 2 * ranked
     blocks = -(-length // block_ids)
-    used = np.frombuffer(data, "<u4", blocks, 20).astype(np.int64)
-    checks = np.frombuffer(data, "<u4", blocks, 20 + 4 * blocks)
-    words = np.concatenate([np.frombuffer(data, "<u2", -1, 20 + 8 * blocks),
+    used = np.frombuffer(data, "<u4", blocks, start).astype(np.int64)
+    checks = np.frombuffer(data, "<u4", blocks, start + 4 * blocks)
+    words = np.concatenate([np.frombuffer(data, "<u2", -1, start + 8 * blocks),
                             np.zeros(4, np.uint16)]).astype(np.uint64)
     place = np.cumsum(used) - used
     code = np.zeros(blocks, dtype=np.uint64)
@@ -181,7 +188,10 @@ def decode_blocks(data: bytes) -> np.ndarray:
             out = out[more]
         columns[step] = ids
         models.update(ids, _BIT_LENGTH[ids & 0xFFFF])
-    ids = columns.T.reshape(-1)[:length].astype("<u2")
+    ranks = columns.T.reshape(-1)[:length]
+    if ranks.max(initial=0) >= max(ranked, 1):
+        raise ValueError("a token segment is damaged")
+    ids = by_rank[ranks] if length else by_rank
     for k in range(blocks):
         if zlib.crc32(ids[k * block_ids:(k + 1) * block_ids].tobytes()) != checks[k]:
             raise ValueError(f"block {k} of a token segment is damaged")
