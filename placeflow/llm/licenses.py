@@ -77,8 +77,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = LICENSE_NAMES
     place less the template's place is its diagonal: the word where the template
     would begin.  Pairs of one diagonal are votes.  An exact template is present
     where all its pairs vote for one diagonal.  For other templates, diagonals at
-    most ``MAX_SHIFT`` words apart are merged, and a span stays if at least
-    ``MIN_SHARE`` of the template's pairs vote for it.  The templates are a Python
+    most ``MAX_SHIFT`` words apart are merged into a span.  It is verified by the pairs of the
+    template it holds, each counted once however often the text repeats it: at least ``MIN_SHARE`` of them must
+    be there, on diagonals no further apart than the template is long.  The templates are a Python
     sequence, so their table is small enough to broadcast.
 
     Returns ``id_col``, ``n_words``, ``n_exact`` (places of exact templates),
@@ -98,7 +99,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = LICENSE_NAMES
         f"transform(sequence(0, size(w)), i -> {gram_hash('w', 'i', 2)})")).alias("word", "pair"))
     votes = (pairs.join(F.broadcast(template_pairs(spark, templates)), "pair")
              .groupBy("row", "id", "template", (F.col("word") - F.col("place")).alias("start"))
-             .agg(F.count("*").alias("votes")))
+             .agg(F.collect_list("place").alias("places")))
     along = Window.partitionBy("row", "template").orderBy("start")
     is_end = F.col("template") == -1
     spans = (votes
@@ -108,10 +109,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = LICENSE_NAMES
                  F.lit(True)))
              .withColumn("span", F.sum(F.col("apart").cast("int")).over(along))
              .groupBy("row", "id", "template", "span")
-             .agg(F.min("start").alias("start"), F.sum("votes").alias("votes"),
+             .agg(F.min("start").alias("start"), F.max("start").alias("last_start"),
+                  F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("votes"),
                   F.any_value("info").alias("info")))
-    share = F.least(F.col("votes") / F.col("info.pairs"), F.lit(1.0))
-    found = ~is_end & F.when(F.col("info.exact"), share == 1.0).otherwise(share >= MIN_SHARE)
+    share = F.col("votes") / F.col("info.pairs")
+    close = F.col("last_start") - F.col("start") <= F.col("info.pairs")
+    found = ~is_end & F.when(F.col("info.exact"), share == 1.0).otherwise((share >= MIN_SHARE) & close)
     exact = found & F.col("info.exact")
 
     def joined(condition):

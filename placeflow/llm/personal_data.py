@@ -24,7 +24,6 @@ TOKEN = r"(?<![0-9A-Za-z@._%-])(?=[A-Za-z@._%-]*+[0-9])[0-9A-Za-z@._%-]{6,}+"
 # A context pattern is trusted from this many different seeds and this share of seeds.
 MIN_SEEDS = 3
 MIN_SCORE = 0.8
-ROUNDS = 2
 
 
 def _pieces(kind: str, text: Column, pattern: str, may_match: Column) -> Column:
@@ -63,32 +62,35 @@ def _pattern(before: Column, hit: Column) -> Column:
     return F.concat_ws(" ", F.regexp_replace(F.lower(word), "[0-9]", "0"), shape)
 
 
-def trusted_patterns(tokens: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def trusted_patterns(tokens: DataFrame) -> DataFrame:
     """Context patterns that introduce one kind of identifier, scored by bootstrapping.
 
     ``tokens`` has ``pattern``, ``token`` and ``kind`` (null unless the token lies in a
     span of a fixed format).  Patterns and tokens form a graph.  In each round a
     pattern's score for a kind is the share of its tokens known to be of that kind;
-    the tokens of trusted patterns become known for the next round.
+    the tokens of trusted patterns become known for the next round.  Rounds go on until one
+    trusts no new pattern.
     """
     graph = materialize(tokens.where(~F.col("pattern").startswith(" "))
                         .groupBy("pattern", "token").agg(F.max("kind").alias("kind")),
                         "pattern-graph")
     known = graph.where("kind is not null").groupBy("token").agg(F.max("kind").alias("known"))
-    for _ in range(rounds):
-        totals = graph.groupBy("pattern").agg(F.count("*").alias("total"))
-        scores = (graph.join(known, "token").groupBy("pattern", "known")
-                  .agg(F.count("*").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
-                  .join(totals, "pattern")
-                  .where(F.col("seeds") >= MIN_SCORE * F.col("total"))
-                  .select("pattern", F.col("known").alias("learned")))
-        patterns = materialize(scores, "patterns")
-        known = (graph.join(patterns, "pattern")
+    totals = materialize(graph.groupBy("pattern").agg(F.count("*").alias("total")), "pattern-sizes")
+    trusted = totals.select("pattern", F.lit("").alias("learned")).limit(0)
+    while True:
+        new = materialize(
+            graph.join(known, "token").groupBy("pattern", F.col("known").alias("learned"))
+            .agg(F.count("*").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
+            .join(totals, "pattern").where(F.col("seeds") >= MIN_SCORE * F.col("total"))
+            .join(trusted, "pattern", "left_anti").select("pattern", "learned"), "new-patterns")
+        if new.isEmpty():
+            return trusted
+        trusted = materialize(trusted.unionByName(new), "patterns")
+        known = (graph.join(trusted, "pattern")
                  .select("token", F.coalesce("kind", "learned").alias("known"))
                  .unionByName(graph.where("kind is not null")
                               .select("token", F.col("kind").alias("known")))
                  .groupBy("token").agg(F.max("known").alias("known")))
-    return patterns
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -163,6 +163,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame,
         row = np.repeat(np.arange(len(table)), feature.value_lengths().to_numpy())
         model.fit(row, feature.flatten().to_numpy().astype(np.int64),
                   value.flatten().to_numpy().astype(np.float64), table["quality"].to_numpy())
+    else:
+        model.vectors[:] = 0  # random starting values would favour some texts
     return model
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeflow.llm.range_coder import decode_blocks, encode_blocks
+from placeflow.llm.tables import materialize
 from placeflow.llm.tokens import piece_encoder
 
 # Bytes of text in one segment of a file, about; a longer document is a segment of its own.
@@ -80,8 +81,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     segments = spark.read.schema(SEGMENTS).parquet(path)
     before = Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = segments.select("part", "segment",
-                              F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("offset"))
+    # Written first, so that Spark knows its size and plans one pass of decoding.
+    offsets = materialize(segments.select(
+        "part", "segment", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("offset")), "offsets")
     return (segments.mapInArrow(decoded, "part int, segment bigint, doc_id bigint, place bigint, "
                                          "n_tokens bigint, ids_crc32 bigint")
             .join(offsets, ["part", "segment"])
