@@ -21,45 +21,63 @@ from placeflow.llm.token_files import read_token_files, write_token_files
 from placeflow.session import run_dir
 
 
+# Column that tells documents apart: their id or, without one, a hash of their text.
+KEY = "_document"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KEY, F.coalesce("doc_id", F.xxhash64("text")))
+
+
+def _renamed(keyed: DataFrame, *columns: str) -> DataFrame:
+    """The documents as operators read them, with the key as their id."""
+    return keyed.select(F.col(KEY).alias("doc_id"), *columns)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects (score below 0.5)."""
+    """Drop documents that the quality classifier rejects (score below 0.5).
+
+    A ``score`` column of the documents themselves stays as it is.
+    """
     model = fit_quality(docs, read(spark, data_dir, "labels").where(~held_out()))
-    return score_quality(docs, model).where("score >= 0.5").select(*docs.columns)
+    own = docs.withColumnRenamed("score", "_own_score")
+    return score_quality(own, model).where("score >= 0.5").select(*own.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one row of each id.
 
-    Documents without an id stay.
+    Documents without an id take part like the others, told apart by their texts.
     """
-    found = near_duplicates(docs)
-    others = found.where("not kept").select("doc_id").distinct()
-    rest = docs.join(materialize(others, "near-copies"), "doc_id", "left_anti")
-    repeated = materialize(docs.where("doc_id is not null").groupBy("doc_id").count()
-                           .where("count > 1").select("doc_id"), "repeated-ids")
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return (rest.join(repeated, "doc_id", "left_anti").unionByName(once)
-            .select(*docs.columns))
+    keyed = _keyed(docs)
+    found = near_duplicates(_renamed(keyed, "text"))
+    others = found.where("not kept").select(F.col("doc_id").alias(KEY)).distinct()
+    rest = keyed.join(materialize(others, "near-copies"), KEY, "left_anti")
+    repeated = materialize(keyed.groupBy(KEY).count().where("count > 1").select(KEY), "repeated-ids")
+    once = rest.join(repeated, KEY, "left_semi").dropDuplicates([KEY])
+    return rest.join(repeated, KEY, "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark."""
-    found = find_contamination(docs, read(spark, data_dir, "benchmark"))
-    hit = materialize(found.where("n_hit > 0").select("doc_id").distinct(), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that repeat a passage of the benchmark, with or without an id."""
+    keyed = _keyed(docs)
+    found = find_contamination(_renamed(keyed, "text"), read(spark, data_dir, "benchmark"))
+    hit = materialize(found.where("n_hit > 0").select(F.col("doc_id").alias(KEY)).distinct(), "contaminated")
+    return keyed.join(hit, KEY, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their targets, in training order.
 
-    Documents go in whole: a last reading of less than half a document is left out.
+    Documents go in whole: a last reading of less than half a document is left out.  Each
+    document without an id has a plan of its own.
     """
-    plan = mix_sources(docs).dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("id"), F.explode(F.slice(
+    keyed = _keyed(docs)
+    plan = mix_sources(_renamed(keyed, "text", "source")).dropDuplicates(["doc_id"]).select(
+        F.col("doc_id").alias(KEY), F.explode(F.slice(
             "positions", F.lit(1), F.round(F.col("taken") / F.greatest("size", F.lit(1)))
-            .cast("int"))).alias("position"))
-    return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("id")))
-            .orderBy("position", "doc_id").select(*docs.columns))
+            .cast("int"))).alias("_position"))
+    return keyed.join(plan, KEY).orderBy("_position", KEY).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
