@@ -18,9 +18,10 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 512
+MAX_BLOCK_IDS = 32_000  # counts take 16 bits
 MAGIC = b"IDB2"
 
-_SLOTS = 1024                   # remembered contexts per block and order
+_SLOTS = 512                    # remembered contexts per block and order
 _BITS = 34                      # probabilities are shares of 2**34
 _SIZES = 17                     # ids by bit length, 0 to 16
 _LOWEST = np.where(np.arange(_SIZES) > 0, 1 << np.maximum(np.arange(_SIZES) - 1, 0), 0)
@@ -45,7 +46,8 @@ class _Models:
         self.two = np.zeros(blocks * _SLOTS, dtype=np.int32)
         self.one = np.zeros(blocks * _SLOTS, dtype=np.int32)
         # Order-0 counts, summed up: a row per size, a column per block.
-        self.below = np.tile(_COLUMNS.astype(np.int16) * 8, (1, blocks))
+        self.below = np.tile(_COLUMNS.astype(np.int16), (1, blocks))
+        self.total = _SIZES
         self.column = np.arange(blocks)
         self.last = np.zeros(blocks, dtype=np.int64)
         self.before = self.last
@@ -66,22 +68,24 @@ class _Models:
                                  (self.one, self.at_one, self.known_one)):
             hits = np.minimum((known >> 16) + 1, 7) * ((known & 0xFFFF) == ids)
             table[at] = (hits << 16) | ids
-        self.below += (_COLUMNS > sizes.astype(np.int8)).view(np.int8) * np.int16(8)
-        full = np.flatnonzero(self.below[-1] > 4096)
-        if len(full):
-            counts = np.diff(self.below[:, full], axis=0)
-            self.below[1:, full] = np.cumsum(counts - (counts >> 1), axis=0)
+        self.below += (_COLUMNS > sizes.astype(np.int8)).view(np.int8)
+        self.total += 1
         self.before, self.last = self.last, ids
 
     def order0(self, sizes: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start within the rest, and width of one id, for ids of the given sizes."""
-        unit = rest // self.below[-1]
+        unit = rest // self.total
         at = sizes * len(self.column) + self.column
         low = unit * self.below.take(at)
         high = unit * self.below.take(at + len(self.column))
         return low, (high - low) >> np.maximum(sizes - 1, 0)
 
 
+def _quotient(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whole quotients; below 2**34 doubles give them exactly, and faster than integers."""
+    return (a / b).astype(np.int64)
+
+
 def _settled(low: np.ndarray, span: np.ndarray) -> np.ndarray:
     """Blocks whose leading 16 bits are final, or whose interval got too small.
 
@@ -97,6 +101,8 @@ def _settled(low: np.ndarray, span: np.ndarray) -> np.ndarray:
 def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
     """A segment: a header, its ids by frequency, the word count and check sum of every
     block, and their words."""
+    if not 0 < block_ids <= MAX_BLOCK_IDS:
+        raise ValueError(f"a block holds 1 to {MAX_BLOCK_IDS} ids")
     ids = np.ascontiguousarray(ids, dtype="<u2")
     counts = np.bincount(ids, minlength=1 << 16)
     by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)].astype("<u2")
@@ -168,10 +174,10 @@ def decode_blocks(data: bytes) -> np.ndarray:
         value = np.minimum((code - low) // unit, np.uint64((1 << _BITS) - 1)).astype(np.int64)
         inside = value - second
         # Counts up to this one start at or before the value.
-        reach = np.minimum(np.maximum(inside, 0) // (rest // models.below[-1]), 8192)
+        reach = np.minimum(_quotient(np.maximum(inside, 0), rest // models.total), MAX_BLOCK_IDS)
         sizes = (models.below[1:-1] <= reach.astype(np.int16)).view(np.int8).sum(axis=0, dtype=np.int8).astype(np.int64)
         start, width = models.order0(sizes, rest)
-        offset = np.clip((inside - start) // width, 0, np.maximum(_LOWEST[sizes], 1) - 1)
+        offset = np.clip(_quotient(inside - start, width), 0, np.maximum(_LOWEST[sizes], 1) - 1)
         by_two, by_one = value < first, (value >= first) & (value < second)
         ids = np.where(by_two, named[0], np.where(by_one, named[1], _LOWEST[sizes] + offset))
         start = np.where(by_two, 0, np.where(by_one, first, second + start + offset * width))
