@@ -61,14 +61,10 @@ def test_repeated_words_of_a_notice_are_no_license(spark):
 
 
 def test_patterns_are_learned_until_none_is_new(spark):
-    # Each pattern shares its tokens with the next one only; the last is four steps from the seeds.
-    rows = [(f"p{step}", f"t{step + shift}-{n}", "phone" if step + shift == 0 else None)
-            for step in range(5) for shift in (0, 1) for n in range(9 if shift == 0 else 2)]
-    tokens = spark.createDataFrame(rows + [("other", f"x{n}", None) for n in range(9)],
-                                   "pattern string, token string, kind string")
-    assert {r.pattern for r in trusted_patterns(tokens).collect()} == {"p0"}
-    more = [(f"p{step}", f"t{step + shift}-{n}", "phone" if step + shift == 0 else None)
-            for step in range(5) for shift in (0, 1) for n in range(20 if shift == 0 else 4)]
-    chain = spark.createDataFrame([(p, t.replace("t1-", "t0-") if p == "p1" and int(t[3:]) > 3 else t, k)
-                                   for p, t, k in more], "pattern string, token string, kind string")
-    assert {"p0", "p1"} <= {r.pattern for r in trusted_patterns(chain).collect()}
+    # Four fifths of each pattern's tokens are known only once the pattern before it is trusted.
+    chain = [("p0", "seed", 80, "phone"), ("p0", "a", 20, None), ("p1", "a", 20, None), ("p1", "b", 5, None),
+             ("p2", "b", 5, None), ("p2", "c", 1, None), ("other", "x", 9, None)]
+    tokens = spark.createDataFrame([(pattern, f"{name}{n}", kind) for pattern, name, many, kind in chain
+                                    for n in range(many)], "pattern string, token string, kind string")
+    assert {(r.pattern, r.learned) for r in trusted_patterns(tokens).collect()} == {
+        ("p0", "phone"), ("p1", "phone"), ("p2", "phone")}
