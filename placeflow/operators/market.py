@@ -6,12 +6,17 @@ The market table has, for each of twenty spending categories nn = 01..20,
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from decimal import Decimal, localcontext
 from functools import reduce
-from operator import add
+from itertools import accumulate, pairwise
+from operator import add, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeflow.session import stored
 
 # Names of the twenty spending categories, in category order 01..20.
 CATEGORY_NAMES = [
@@ -131,42 +136,108 @@ def segment_profile(market: DataFrame, labels: DataFrame) -> DataFrame:
                  .alias("spend_per_head")))
 
 
-def kmeans_labels(market: DataFrame, k: int = 6) -> DataFrame:
+class _Span(NamedTuple):
+    """The spends of one group between two of its values, summed up."""
+
+    group_name: str
+    low: Decimal
+    high: Decimal
+    regions: int
+    total: Decimal
+
+
+def _split_spans(spends: DataFrame, spans: list[_Span], parts: int) -> list[_Span]:
+    """Sum up the spends of every span in up to ``parts`` + 1 shorter ones of equal width."""
+    def inside(span: _Span) -> Column:
+        return (F.col("group_name") == span.group_name) & F.col("spend").between(span.low, span.high)
+
+    def part(span: _Span) -> Column:
+        low, high = float(span.low), float(span.high)
+        share = (F.col("spend").cast("double") - low) / ((high - low) or 1.0)
+        return F.struct(F.lit(span.low).alias("span"), F.floor(share * parts).alias("part"))
+
+    return [_Span(r.group_name, r.low, r.high, r.regions, r.total) for r in (
+        spends.where(reduce(or_, map(inside, spans)))
+        .groupBy("group_name", F.coalesce(*(F.when(inside(s), part(s)) for s in spans)).alias("part"))
+        .agg(F.min("spend").alias("low"), F.max("spend").alias("high"),
+             F.count("*").alias("regions"), F.sum("spend").alias("total")).collect())]
+
+
+def _nearest(centres: list[float], value: Decimal) -> int:
+    return min(range(len(centres)), key=lambda i: (abs(float(value) - centres[i]), i))
+
+
+def _settle_centres(spans: list[_Span], centres: list[float]) -> tuple[list[float], list[_Span]]:
+    """Move the centres of one group until they stay, or until spans between two centres
+    need splitting; returns the centres and those spans.
+
+    ``spans`` are in order.  Running sums over them give the mean between any two places, so
+    a round only looks up where the nearest centre changes.
+    """
+    regions = list(accumulate((s.regions for s in spans), initial=0))
+    with localcontext(prec=76):
+        totals = list(accumulate((s.total for s in spans), initial=Decimal(0)))
+        while True:
+            ends = [bisect_left(spans, i + 1, key=lambda s: _nearest(centres, s.low))
+                    for i in range(len(centres))]
+            torn = {end - 1 for end in ends if end and
+                    _nearest(centres, spans[end - 1].low) != _nearest(centres, spans[end - 1].high)}
+            if torn:
+                return centres, [spans[i] for i in torn]
+            moved = sorted({float(totals[b] - totals[a]) / (regions[b] - regions[a])
+                            for a, b in pairwise([0, *ends]) if a < b})
+            if moved == centres:
+                return centres, []
+            centres = moved
+
+
+def kmeans_labels(market: DataFrame, k: int = 6, parts: int = 4096) -> DataFrame:
     """Cluster regions by per-head spend within each group (1-D k-means).
 
     Centres start at the group's spend quantiles (i + 0.5) / k, then assignment and
-    re-centring alternate for all groups at once until no centre moves.  A group's
-    centres are one small array, so each region finds its nearest within its row and
-    only sums are shuffled.  Clusters are numbered from 0 by increasing centre; a value
-    between two centres goes to the lower.  Returns ADMINCODE, group_name, cluster_id,
-    NAME, MALE, FEMALE, the layout of the label tables.
+    re-centring alternate until no centre moves.  The spends are stored in order and
+    summed up once in ``parts`` spans a group.  A span whose ends have the same nearest centre
+    moves as a whole; only a span between two centres, of which a group has at most k - 1,
+    is read again and split.  So most rounds read no data, and the means are exact.
+    Clusters are numbered from 0 by increasing centre; a value between two centres
+    goes to the lower; regions without a finite spend have no cluster.  Returns ADMINCODE, group_name, cluster_id, NAME, MALE, FEMALE,
+    the layout of the label tables.
     """
     # Exact decimals, so that a mean does not depend on the order of its terms.
-    spends = group_spend_per_head(market).where(F.col("spend").isNotNull()).withColumn(
-        "spend", F.col("spend").cast("decimal(28,6)")).checkpoint()
+    spends = stored(group_spend_per_head(market)
+                    .withColumn("spend", F.col("spend").try_cast("decimal(28,6)"))
+                    .where(F.col("spend").isNotNull())
+                    .repartitionByRange("group_name", "spend")
+                    .sortWithinPartitions("group_name", "spend"), "spends")
     probs = [(i + 0.5) / k for i in range(k)]
     start = spends.groupBy("group_name").agg(
-        F.percentile_approx(F.col("spend").cast("double"), probs, 10_000).alias("centres"))
-
-    def nearest(centres: dict[str, list[float]]) -> Column:
+        F.percentile_approx(F.col("spend").cast("double"), probs, 10_000).alias("centres"),
+        F.min("spend").alias("low"), F.max("spend").alias("high"),
+        F.count("*").alias("regions"), F.sum("spend").alias("total")).collect()
+    centres = {r.group_name: sorted(set(r.centres)) for r in start}
+    spans = {r.group_name: [] for r in start}
+    torn = [_Span(r.group_name, r.low, r.high, r.regions, r.total) for r in start]
+    while torn:
+        changed = {s.group_name for s in torn}
+        known = set(torn)
+        for s in _split_spans(spends, torn, parts):
+            spans[s.group_name].append(s)
+        torn = []
+        for group in changed:
+            spans[group] = sorted(s for s in spans[group] if s not in known)
+            centres[group], more = _settle_centres(spans[group], centres[group])
+            torn += more
+
+    def cluster() -> Column:
         # At most k centres for each of the ten groups.
         own = F.element_at(F.create_map(*(x for group, values in centres.items() for x in (
             F.lit(group), F.array(*map(F.lit, values))))), F.col("group_name"))
         return F.array_min(F.transform(own, lambda c, i: F.struct(
             F.abs(F.col("spend").cast("double") - c).alias("far"), i.alias("i"))))["i"]
 
-    centres = {r.group_name: sorted(set(r.centres)) for r in start.collect()}
-    while centres:
-        means = (spends.groupBy("group_name", nearest(centres).alias("i"))
-                 .agg((F.sum("spend").cast("double") / F.count("*")).alias("centre")).collect())
-        moved = {group: sorted({r.centre for r in means if r.group_name == group})
-                 for group in centres}
-        if moved == centres:
-            break
-        centres = moved
-    cluster = nearest(centres) if centres else F.lit(None)
     people = market.select("ADMINCODE", "NAME", "MALE", "FEMALE")
-    return (spends.select("ADMINCODE", "group_name", cluster.cast("int").alias("cluster_id"))
+    return (spends.select("ADMINCODE", "group_name", (cluster() if centres else F.lit(None))
+                          .cast("int").alias("cluster_id"))
             .join(people, "ADMINCODE"))
 
 

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +73,40 @@ def test_kmeans_matches_numpy_lloyd(spark, sf001):
         assert np.all(nearest == ids)
 
 
+def _lloyd(values: np.ndarray, centres: list[float]) -> np.ndarray:
+    while True:
+        ids = np.argmin(np.abs(values[:, None] - np.array(centres)[None, :]), axis=1)
+        moved = sorted({math.fsum(values[ids == c]) / (ids == c).sum() for c in set(ids)})
+        if moved == centres:
+            return ids
+        centres = moved
+
+
+def test_kmeans_splits_spans_between_centres(spark, sf0001, monkeypatch):
+    # Skewed whole spends with repeats, so that most values share few of the first spans.
+    values = [v ** 4 % 9973 + (v % 7 == 0) * 10 ** 6 for v in range(600)]
+    group = {f"CSP{n:02d}_MIO": 0.0 for n in range(1, 21)}
+    rows = [{"ADMINCODE": str(i), "NAME": "x", "MALE": 1, "FEMALE": 1, "P_T": 1_000_000,
+             **group, "CSP12_MIO": float(v)} for i, v in enumerate(values)]
+    rows.append({**rows[0], "ADMINCODE": "nobody", "P_T": 0})
+    market = spark.createDataFrame(rows)
+    reads = []
+    split = mk._split_spans
+    monkeypatch.setattr(mk, "_split_spans", lambda *a: reads.append(len(a[1])) or split(*a))
+    start = [float(sorted(values)[math.ceil((i + 0.5) / 4 * 600) - 1]) for i in range(4)]
+    expected = _lloyd(np.array(values, float), start).tolist()
+    for parts in (2, 4096):
+        labels = mk.kmeans_labels(market, k=4, parts=parts).where("group_name = 'medical'")
+        got = {int(r.ADMINCODE): r.cluster_id for r in labels.collect()}
+        assert [got[i] for i in range(600)] == expected
+        assert len(got) == 600
+    assert max(reads) <= 10
+
+
+def test_kmeans_of_no_regions(spark, sf0001):
+    assert mk.kmeans_labels(mp.market_regions(spark, sf0001).limit(0)).count() == 0
+
+
 def test_extract_has_ten_label_columns(spark, sf001):
     out = mp.market_extract(spark, sf001)
     assert out.columns[-10:] == [f"{g}clusterId" for g in mk.LABEL_ORDER]
