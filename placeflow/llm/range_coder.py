@@ -17,7 +17,7 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 512
+BLOCK_IDS = 1024
 MAX_BLOCK_IDS = 32_000  # counts take 16 bits
 MAGIC = b"IDB2"
 

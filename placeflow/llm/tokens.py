@@ -32,9 +32,12 @@ class PieceEncoder:
 
     def __init__(self, path: str, plain_specials: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
+        # Words in lower-case letters need no normalizing.
+        self.word_tokenizer = Tokenizer.from_file(path)
+        self.word_tokenizer.normalizer = normalizers.Sequence([])
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         # Ids that end a word, which only its last id does.
@@ -46,8 +49,8 @@ class PieceEncoder:
         """Ids of words in lower-case letters, encoded many at a time and cut at word ends."""
         texts = [" ".join(words[i:i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)]
         for first in range(0, len(texts), 1024):
-            encoded = self.tokenizer.encode_batch_fast(texts[first:first + 1024],
-                                                       add_special_tokens=False)
+            encoded = self.word_tokenizer.encode_batch_fast(texts[first:first + 1024],
+                                                            add_special_tokens=False)
             ids = np.concatenate([np.array(e.ids, np.uint16) for e in encoded])
             data, ends = ids.tobytes(), (2 * np.flatnonzero(self.closing[ids]) + 2).tolist()
             part = words[first * JOINED_WORDS:(first + 1024) * JOINED_WORDS]
@@ -90,8 +93,8 @@ class PieceEncoder:
         others = different.filter(pc.invert(plain))
         heads, ends = self._ids_of(words.dictionary, self._encode_words), self._ids_of(
             tails.dictionary, self._encode_others)
-        whole = map(add, map(heads.__getitem__, words.indices.to_pylist()),
-                    map(ends.__getitem__, tails.indices.to_pylist()))
+        whole = map(add, map(heads.__getitem__, words.indices.to_numpy().tolist()),
+                    map(ends.__getitem__, tails.indices.to_numpy().tolist()))
         # Ids of the Latin pieces, the other pieces, and the end of a text.
         lists = [*whole, *self._ids_of(others, self._encode_others), np.uint16(end_id).tobytes()]
         ids = np.frombuffer(b"".join(lists), np.uint16)
