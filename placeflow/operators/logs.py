@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeflow.functions.delay import delay_ms
+from placeflow.session import stored
 
 
 def extract_delays(logs: DataFrame, message: str = "message", key: str = "log_id") -> DataFrame:
@@ -35,3 +36,23 @@ def delay_quantiles_by(delays: DataFrame, by: str = "host",
             .groupBy(by)
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select(by, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]))
+
+
+def distinctive_words(lines: DataFrame, by: str, text: str = "value", top: int = 5) -> DataFrame:
+    """The words that set each group's lines apart: ``by``, ``rank``, ``word``, ``count``, ``score``.
+
+    The score is the word's count in the group times the logarithm of all groups over
+    those that use it, so a word that every group uses is never listed.  Ties go to the smaller
+    word.  Words are separated by spaces.  Rows without a group form a group of their own, and
+    null or blank lines add nothing.  Only counts are shuffled, and each task keeps its
+    ``top`` words of a group before they meet.
+    """
+    words = lines.select(by, F.explode(F.split(text, " +")).alias("word")).where("word <> ''")
+    counts = stored(words.groupBy(by, "word").agg(F.count("*").alias("count")), "word-counts")
+    groups = counts.select(by).distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("_groups")).where(F.col("_groups") < groups)
+    scored = counts.join(spread, "word").withColumn(
+        "score", F.col("count") * F.log(F.lit(float(groups)) / F.col("_groups")))
+    best = Window.partitionBy(by).orderBy(F.desc("score"), "word")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select(by, "rank", "word", "count", "score"))

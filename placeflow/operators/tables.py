@@ -48,12 +48,13 @@ def concat_by_key(pairs: DataFrame, key: str, value: str, order_by: str,
     range-partitioned by (key, order), which spreads a key holding a large
     share of the rows over several partitions; each partition joins its slice
     of every key, and the slices are then joined in order.  Only the finished
-    text of a key, whatever its size, is assembled in one place.
+    text of a key, whatever its size, is assembled in one place.  Without ``partitions``
+    Spark sizes them by the data.
     """
-    n = partitions or pairs.sparkSession.sparkContext.defaultParallelism
+    ranges = [partitions] if partitions else []
     rows = (pairs.select(F.col(key), F.col(order_by).alias("_o"),
                          F.col(value).cast("string").alias("_v"))
-            .repartitionByRange(n, key, "_o")
+            .repartitionByRange(*ranges, key, "_o")
             .withColumn("_slice", F.spark_partition_id()))
     item = F.struct(F.col("_o"), F.col("_v"))
     slices = (rows.groupBy(key, "_slice")

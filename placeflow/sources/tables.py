@@ -46,9 +46,15 @@ def read_headerless(spark: SparkSession, path: str, names: Sequence[str],
     return df.withColumnsRenamed(renames)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line, column ``value``."""
-    return spark.read.text(path)
+def read_lines(spark: SparkSession, path: str, folder_column: str | None = None) -> DataFrame:
+    """One row per text line, column ``value``.
+
+    With ``folder_column`` the files lie in folders ``<folder_column>=<text>``, and that
+    text becomes a string column beside the line.
+    """
+    if folder_column is None:
+        return spark.read.text(path)
+    return spark.read.schema(f"value string, `{folder_column}` string").text(path)
 
 
 def split_key_value(lines: DataFrame, col: str = "value", sep: str = "\t") -> DataFrame:

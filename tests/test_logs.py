@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placeflow.functions.delay import delay_ms
-from placeflow.operators import tables
+from placeflow.operators import logs, tables
 from placeflow.plans import logs as lg
 from tests.oracle import assert_same
 
@@ -56,3 +56,17 @@ def test_quantiles_within_rank_error(spark, sf001):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9, (row.host, p)
+
+
+def test_distinctive_words_of_built_lines(spark):
+    # Log lines made up for the test.
+    rows = [("a", "up disk disk"), ("a", "up  fan"), ("b", "up fan net"), (None, "up"), ("b", None),
+            ("a", ""), ("b", " ")]
+    lines = spark.createDataFrame(rows, "host string, value string")
+    got = {(r.host, r["rank"]): (r.word, r["count"], round(r.score, 6))
+           for r in logs.distinctive_words(lines, "host", top=2).collect()}
+    assert got == {("a", 1): ("disk", 2, round(2 * math.log(3), 6)),
+                   ("a", 2): ("fan", 1, round(math.log(1.5), 6)),
+                   ("b", 1): ("net", 1, round(math.log(3), 6)),
+                   ("b", 2): ("fan", 1, round(math.log(1.5), 6))}
+    assert logs.distinctive_words(lines.limit(0), "host").count() == 0
